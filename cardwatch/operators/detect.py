@@ -274,6 +274,14 @@ def amount_anomaly_alerts(rows: DataFrame, window_ms: int = ANOMALY_WINDOW_MS, s
     included. A row lies in ``window_ms / slide_ms`` windows and can alert
     in each of them.
     """
+    joined = anomaly_matches(rows, window_ms, slide_ms, factor, min_amount)
+    return anomaly_rows(joined, window_ms, factor, min_amount, critical)
+
+
+def anomaly_matches(rows: DataFrame, window_ms: int = ANOMALY_WINDOW_MS, slide_ms: int = ANOMALY_SLIDE_MS,
+                    factor: float = ANOMALY_FACTOR, min_amount: float = ANOMALY_MIN_AMOUNT) -> DataFrame:
+    """Candidate rows (amount above ``min_amount``) with each window that makes
+    them an anomaly: ``_wstart``, ``_n`` rows and ``_cents`` in the window."""
     if window_ms % slide_ms:
         raise ValueError("window_ms must be a multiple of slide_ms")
     panes = (rows.groupBy("card_number", bucket_start(F.col("event_time"), slide_ms).alias("_pane"))
@@ -282,10 +290,13 @@ def amount_anomaly_alerts(rows: DataFrame, window_ms: int = ANOMALY_WINDOW_MS, s
                .groupBy("card_number", "_wstart")
                .agg(F.sum("_n").alias("_n"), F.sum("_cents").alias("_cents")))
     candidates = (rows.filter(F.coalesce(F.col("amount"), F.lit(0.0)) > F.lit(min_amount))
-                  .select("card_number", "masked_card", "amount", "merchant_name", "country", "event_time")
+                  .select("card_number", "masked_card", "transaction_id", "amount", "merchant_name", "country",
+                          "event_time")
                   .withColumn("_wstart", F.explode(window_starts(F.col("event_time"), window_ms, slide_ms))))
-    joined = candidates.join(windows, ["card_number", "_wstart"], "inner")
-    return anomaly_rows(joined, window_ms, factor, min_amount, critical)
+    avg = from_cents(F.col("_cents")) / F.col("_n")
+    amount = F.coalesce(F.col("amount"), F.lit(0.0))
+    return (candidates.join(windows, ["card_number", "_wstart"], "inner")
+            .filter((F.col("_n") >= 2) & (amount > F.lit(factor) * avg) & (amount > F.lit(min_amount))))
 
 
 # ---------------------------------------------------------------- country stats
