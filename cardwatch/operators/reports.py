@@ -18,7 +18,7 @@ from cardwatch.functions.money import cents, from_cents
 from cardwatch.functions.scoring import decision_status
 from cardwatch.functions.times import bucket_start, from_millis, utc_date_of_millis
 
-HIGH = F.lit("HIGH")
+HIGH = "HIGH"
 
 
 def _share(counted: DataFrame, count_col: str = "transactions") -> Column:
@@ -192,7 +192,7 @@ def recent_alerts(stored_alerts: DataFrame, n: int = 20) -> DataFrame:
 def hour_of_day_distribution(stored: DataFrame) -> DataFrame:
     """Rows and high-risk share per UTC hour of day."""
     return (stored.filter(F.col("hour_of_day").isNotNull()).groupBy("hour_of_day")
-            .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("risk_level") == HIGH).alias("high_risk"))
+            .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("risk_level") == F.lit(HIGH)).alias("high_risk"))
             .withColumn("high_risk_pct", F.lit(100.0) * F.col("high_risk") / F.col("transactions")))
 
 
@@ -221,7 +221,7 @@ def card_risk_profile(enriched: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("transactions"),
                  F.count_if(F.col("blocked")).alias("blocked_attempts"),
                  from_cents(F.sum(cents(F.col("amount")))).alias("total_amount"),
-                 F.count_if(F.col("risk_level") == HIGH).alias("high_risk"),
+                 F.count_if(F.col("risk_level") == F.lit(HIGH)).alias("high_risk"),
                  F.max("risk_score").alias("max_risk_score"),
                  F.min("event_time").alias("first_event"),
                  F.max("event_time").alias("last_event"),
@@ -234,7 +234,7 @@ def merchant_risk_report(enriched: DataFrame, merchants: DataFrame) -> DataFrame
     agg = (enriched.filter(F.col("merchant_id").isNotNull()).groupBy("merchant_id")
            .agg(F.count(F.lit(1)).alias("transactions"),
                 from_cents(F.sum(cents(F.col("amount")))).alias("total_amount"),
-                F.count_if(F.col("risk_level") == HIGH).alias("high_risk"),
+                F.count_if(F.col("risk_level") == F.lit(HIGH)).alias("high_risk"),
                 F.count_if(F.col("blocked")).alias("blocked"),
                 F.avg(F.when(~F.col("blocked"), F.col("risk_score"))).alias("avg_risk_score")))
     reg = merchants.select("merchant_id", "fraud_rate", "verified", F.lit(True).alias("_reg"))
@@ -247,7 +247,7 @@ def daily_fraud_summary(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per UTC day: transactions, blocked, high risk, value, and alerts by type."""
     tx = (enriched.groupBy(utc_date_of_millis(F.col("event_time")).alias("day"))
           .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("blocked")).alias("blocked"),
-               F.count_if(F.col("risk_level") == HIGH).alias("high_risk"),
+               F.count_if(F.col("risk_level") == F.lit(HIGH)).alias("high_risk"),
                F.sum(cents(F.col("amount"))).alias("_cents")))
     al = (alerts.groupBy(utc_date_of_millis(F.col("alert_time")).alias("day"))
           .agg(F.count_if(F.col("alert_type") == "VELOCITY_ATTACK").alias("velocity_alerts"),

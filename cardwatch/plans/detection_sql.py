@@ -42,8 +42,9 @@ SELECT merchant_id, name, risk_score, fraud_rate, verified, updated_at, versions
 WHERE rn = 1
 """
 
-# Every card_txns row with its enrichment; raw columns kept.
-ENRICHED_SQL = f"""
+def enriched_sql(source: str = "card_txns") -> str:
+    """Every row of ``source`` (a relation of raw transactions) with its enrichment."""
+    return f"""
 WITH bl AS ({CURRENT_BLOCKLIST_SQL}),
      m AS ({CURRENT_MERCHANTS_SQL}),
      j AS (
@@ -55,7 +56,7 @@ WITH bl AS ({CURRENT_BLOCKLIST_SQL}),
          c.country IS NOT NULL AS c_found, c.tier AS c_tier, c.region AS c_region,
          coalesce(c.risk_multiplier, 1.5) AS mult,
          CASE WHEN {parse_iso_sql('t.timestamp')} IS NOT NULL THEN CAST(substr(t.timestamp, 12, 2) AS INTEGER) END AS whour
-  FROM card_txns t
+  FROM {source} t
   LEFT JOIN bl ON t.card_number = bl.card_number
   LEFT JOIN m ON t.merchant_id = m.merchant_id
   LEFT JOIN country_risk c ON coalesce(t.country, 'US') = c.country),
@@ -86,6 +87,10 @@ SELECT s.* EXCLUDE (bl_reason, bl_severity, m_found, m_rate, m_score, m_verified
 FROM s
 """
 
+
+# Every card_txns row with its enrichment; raw columns kept.
+ENRICHED_SQL = enriched_sql()
+
 ENRICH_TRANSACTIONS_SQL = f"""
 SELECT transaction_id, card_number, masked_card, event_time, country, amount, blocked, block_reason,
        block_severity, decision, risk_score, risk_level, country_risk_tier, country_risk_multiplier, region,
@@ -93,13 +98,18 @@ SELECT transaction_id, card_number, masked_card, event_time, country, amount, bl
 FROM ({ENRICHED_SQL})
 """
 
-DETECTOR_ROWS_SQL = f"""
+def detector_rows_sql(enriched: str = ENRICHED_SQL) -> str:
+    return f"""
 SELECT *, CAST(round(coalesce(amount, 0) * 100) AS BIGINT) AS cents
-FROM ({ENRICHED_SQL}) WHERE NOT blocked AND card_number IS NOT NULL AND country IS NOT NULL
+FROM ({enriched}) WHERE NOT blocked AND card_number IS NOT NULL AND country IS NOT NULL
 """
 
-VELOCITY_ALERTS_SQL = f"""
-WITH d AS ({DETECTOR_ROWS_SQL}),
+
+DETECTOR_ROWS_SQL = detector_rows_sql()
+
+def velocity_alerts_sql(rows: str = DETECTOR_ROWS_SQL) -> str:
+    return f"""
+WITH d AS ({rows}),
 g AS (
   SELECT card_number, (event_time // 60000) * 60000 AS ws, count(*) AS n, sum(cents) AS c,
          count(DISTINCT coalesce(merchant_id, chr(0) || 'null')) AS merchants, any_value(masked_card) AS masked
@@ -115,8 +125,12 @@ SELECT 'VELOCITY_ATTACK' AS alert_type,
 FROM g WHERE n > 5
 """
 
-GEO_HOP_ALERTS_SQL = f"""
-WITH d AS ({DETECTOR_ROWS_SQL}),
+
+VELOCITY_ALERTS_SQL = velocity_alerts_sql()
+
+def geo_hop_alerts_sql(rows: str = DETECTOR_ROWS_SQL) -> str:
+    return f"""
+WITH d AS ({rows}),
 p AS (
   SELECT *, lag(country) OVER w AS p_country, lag(city) OVER w AS p_city, lag(timestamp) OVER w AS p_time,
          lag(amount) OVER w AS p_amount, lag(event_time) OVER w AS p_et
@@ -134,8 +148,12 @@ FROM p
 WHERE p_et IS NOT NULL AND event_time - p_et < 600000 AND p_country <> '' AND country <> '' AND p_country <> country
 """
 
-AMOUNT_ANOMALY_ALERTS_SQL = f"""
-WITH d AS ({DETECTOR_ROWS_SQL}),
+
+GEO_HOP_ALERTS_SQL = geo_hop_alerts_sql()
+
+def amount_anomaly_alerts_sql(rows: str = DETECTOR_ROWS_SQL) -> str:
+    return f"""
+WITH d AS ({rows}),
 cand AS (
   SELECT d.*, (event_time // 300000) * 300000 - i * 300000 AS ws
   FROM d, range(0, 12) r(i) WHERE coalesce(amount, 0) > 500),
@@ -159,8 +177,12 @@ FROM j
 WHERE n >= 2 AND coalesce(amount, 0) > 3 * avg AND coalesce(amount, 0) > 500
 """
 
-COUNTRY_WINDOW_STATS_SQL = f"""
-WITH d AS ({DETECTOR_ROWS_SQL}),
+
+AMOUNT_ANOMALY_ALERTS_SQL = amount_anomaly_alerts_sql()
+
+def country_window_stats_sql(rows: str = DETECTOR_ROWS_SQL) -> str:
+    return f"""
+WITH d AS ({rows}),
 g AS (
   SELECT country, (event_time // 300000) * 300000 AS ws, count(*) AS n, sum(cents) / 100.0 AS total,
          max(coalesce(amount, 0)) AS mx, count(DISTINCT card_number) AS cards,
@@ -174,6 +196,9 @@ SELECT 'COUNTRY_5MIN' AS aggregation_type, country, CAST(ws AS BIGINT) AS window
 FROM g
 """
 
+
+COUNTRY_WINDOW_STATS_SQL = country_window_stats_sql()
+
 _ALERT_RECORD = """
   alert_type, severity, card_number, recommended_action, alert_time, transaction_count, window_seconds, threshold,
   total_amount, unique_merchants, window_start, window_end, first_country, first_city, first_time, first_amount,
@@ -181,13 +206,17 @@ _ALERT_RECORD = """
   rolling_average, anomaly_factor, threshold_factor, merchant, transactions_in_window
 """
 
-DETECT_FRAUD_ALERTS_SQL = f"""
+def detect_fraud_alerts_sql(rows: str = DETECTOR_ROWS_SQL) -> str:
+    return f"""
 SELECT {_ALERT_RECORD} FROM (
-  SELECT * FROM ({VELOCITY_ALERTS_SQL})
-  UNION ALL BY NAME SELECT * FROM ({GEO_HOP_ALERTS_SQL})
-  UNION ALL BY NAME SELECT * EXCLUDE (country) FROM ({AMOUNT_ANOMALY_ALERTS_SQL}))
+  SELECT * FROM ({velocity_alerts_sql(rows)})
+  UNION ALL BY NAME SELECT * FROM ({geo_hop_alerts_sql(rows)})
+  UNION ALL BY NAME SELECT * EXCLUDE (country) FROM ({amount_anomaly_alerts_sql(rows)}))
 """
 
+
+DETECT_FRAUD_ALERTS_SQL = detect_fraud_alerts_sql()
+
 CONSECUTIVE_CARD_PAIRS_SQL = f"""
 WITH p AS (
   SELECT *, lag(transaction_id) OVER w AS p_id, lag(event_time) OVER w AS p_et, lag(country) OVER w AS p_country
