@@ -11,9 +11,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data; the lookups stay small.
+FACT_TABLES = {"card_txns", "txn_messages", "alert_feed", "runtime_samples"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``root`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    """Read table ``name`` below ``root`` with its declared schema.
+
+    A fact table whose files give fewer scan tasks than the cluster has
+    cores (a small table in one row group) is spread over the cores; a
+    large table already has far more scan tasks and is read as it is.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    if name in FACT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

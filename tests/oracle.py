@@ -68,12 +68,35 @@ def bag(rows: list[tuple], digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _key(row: tuple) -> tuple:
+    return tuple((0, "") if v is None else (1, repr(v)) for v in (_norm(x, 3) for x in row))
+
+
+def _near(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_near(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close(left: list[tuple], right: list[tuple]) -> bool:
+    """Equal up to float rounding: rows paired in a sort order that ignores float noise."""
+    if len(left) != len(right):
+        return False
+    ls = sorted((tuple(_norm(v, 15) for v in r) for r in left), key=_key)
+    rs = sorted((tuple(_norm(v, 15) for v in r) for r in right), key=_key)
+    return all(_near(a, b) for a, b in zip(ls, rs))
+
+
 def assert_same(df: DataFrame, root: str, sql: str, digits: int = 6) -> int:
     """Assert equal columns and equal bags of rows; returns the row count."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(root, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     sb, db = bag(s_rows, digits), bag(d_rows, digits)
+    if sb != db and _close(s_rows, d_rows):
+        return len(s_rows)
     if sb != db:
         extra = list((sb - db).items())[:5]
         missing = list((db - sb).items())[:5]
