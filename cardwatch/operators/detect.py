@@ -127,38 +127,53 @@ def card_window_counts(rows: DataFrame, window_ms: int = VELOCITY_WINDOW_MS) ->
 
 def consecutive_pairs(rows: DataFrame, within_ms: int, carry: Sequence[str], key: str = "card_number",
                       time_col: str = "event_time", id_col: str = "transaction_id",
-                      bucket_ms: int = CARD_BUCKET_MS, tie_break: Sequence[str] = ("received_at",)) -> DataFrame:
+                      bucket_ms: int = CARD_BUCKET_MS, tie_break: Sequence[str] = ("received_at",),
+                      self_pairs: bool = True) -> DataFrame:
     """Each row with the key's previous row when the gap is below ``within_ms``.
 
     Rows are ordered per key by (time, id), then by arrival (``tie_break``)
     and the carried values, so repeated deliveries order the same way on
-    every run. Returns ``first_<c>`` and
-    ``second_<c>`` for the key, time, id and every ``carry`` column, plus
-    ``gap_ms``.
-
-    The key is split into time buckets of ``bucket_ms``; the rows of a
-    bucket that lie within ``within_ms`` of its end are also copied into the
-    next bucket, so that a bucket's first row still sees its predecessor.
-    One shuffle, and no single task holds all rows of a busy key.
+    every run. Returns ``first_<c>`` and ``second_<c>`` for the key, time, id
+    and every ``carry`` column, plus ``gap_ms``.
+
+    Identical rows (repeated deliveries) are first counted, not kept: a row
+    seen ``m`` times is one row of the window plus ``m - 1`` pairs with
+    itself at gap 0 (left out when ``self_pairs`` is false), so a transaction
+    delivered very many times never fills a task. The key is split into
+    time buckets of ``bucket_ms``; the rows of a bucket that lie within
+    ``within_ms`` of its end are also copied into the next bucket, so that
+    a bucket's first row still sees its predecessor. One shuffle, and no
+    single task holds all rows of a busy key.
     """
     if bucket_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
     cols = [key, time_col, id_col, *[c for c in carry if c not in (key, time_col, id_col)]]
     ties = [c for c in tie_break if c in rows.columns and c not in cols]
     t = F.col(time_col)
-    home = rows.select(*cols, *ties).withColumn("_b", bucket_start(t, bucket_ms)).withColumn("_home", F.lit(True))
+    distinct_rows = rows.select(*cols, *ties).groupBy(*cols, *ties).agg(F.count(F.lit(1)).alias("_m"))
+    home = distinct_rows.withColumn("_b", bucket_start(t, bucket_ms)).withColumn("_home", F.lit(True))
     spill = (home.filter(t >= F.col("_b") + F.lit(bucket_ms - within_ms))
              .withColumn("_b", F.col("_b") + F.lit(bucket_ms)).withColumn("_home", F.lit(False)))
     w = Window.partitionBy(key, "_b").orderBy(t, F.col(id_col), *[F.col(c) for c in ties + cols[3:]])
     prev = F.lag(F.struct(*[F.col(c) for c in cols[1:]])).over(w)
     paired = home.unionByName(spill).withColumn("_prev", prev).filter(F.col("_home") & F.col("_prev").isNotNull())
     gap = t - F.col(f"_prev.{time_col}")
-    return paired.filter(gap < F.lit(within_ms)).select(
+    out = paired.filter(gap < F.lit(within_ms)).select(
         F.col(key),
         *[F.col(f"_prev.{c}").alias(f"first_{c}") for c in cols[1:]],
         *[F.col(c).alias(f"second_{c}") for c in cols[1:]],
         gap.cast("long").alias("gap_ms"),
     )
+    if not self_pairs:
+        return out
+    repeats = distinct_rows.filter(F.col("_m") > 1).withColumn("_k", F.explode(F.sequence(F.lit(2), F.col("_m"))))
+    same = repeats.select(
+        F.col(key),
+        *[F.col(c).alias(f"first_{c}") for c in cols[1:]],
+        *[F.col(c).alias(f"second_{c}") for c in cols[1:]],
+        F.lit(0).cast("long").alias("gap_ms"),
+    )
+    return out.unionByName(same)
 
 
 def geo_hop_rows(pairs: DataFrame, within_ms: int = GEO_HOP_WITHIN_MS) -> DataFrame:
@@ -191,7 +206,7 @@ GEO_HOP_CARRY = ["masked_card", "country", "city", "timestamp", "amount"]
 def geo_hop_alerts(rows: DataFrame, within_ms: int = GEO_HOP_WITHIN_MS, bucket_ms: int = CARD_BUCKET_MS) -> DataFrame:
     """Two adjacent transactions on a card in different, non-empty countries
     less than ``within_ms`` apart. Matches overlap: US, JP, US gives two."""
-    pairs = consecutive_pairs(rows, within_ms, GEO_HOP_CARRY, bucket_ms=bucket_ms)
+    pairs = consecutive_pairs(rows, within_ms, GEO_HOP_CARRY, bucket_ms=bucket_ms, self_pairs=False)
     return geo_hop_rows(pairs, within_ms)
 
 
@@ -210,18 +225,23 @@ def trailing_count(rows: DataFrame, lookback_ms: int, key: str = "card_number",
                    bucket_ms: int = CARD_BUCKET_MS) -> DataFrame:
     """Adds ``recent_count``: rows of the same key with time in ``[t - lookback + 1, t]``.
 
-    Rows within the lookback of a bucket's end are copied into the next
-    bucket, so each bucket counts on its own and a busy key still spreads.
+    Rows are first counted per (key, time), so the window runs over distinct
+    instants of a key (bounded by the clock resolution, however many rows
+    share an instant). Instants within the lookback of a bucket's end are
+    also copied into the next bucket, so each bucket counts on its own and a
+    busy key still spreads. The counts are joined back to the rows.
     """
     if bucket_ms < lookback_ms:
         raise ValueError("bucket_ms must be at least lookback_ms")
     t = F.col(time_col)
-    home = rows.withColumn("_b", bucket_start(t, bucket_ms)).withColumn("_home", F.lit(True))
+    instants = rows.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("_m"))
+    home = instants.withColumn("_b", bucket_start(t, bucket_ms)).withColumn("_home", F.lit(True))
     spill = (home.filter(t >= F.col("_b") + F.lit(bucket_ms - lookback_ms + 1))
              .withColumn("_b", F.col("_b") + F.lit(bucket_ms)).withColumn("_home", F.lit(False)))
     w = Window.partitionBy(key, "_b").orderBy(t).rangeBetween(-(lookback_ms - 1), 0)
-    counted = home.unionByName(spill).withColumn("recent_count", F.count(F.lit(1)).over(w))
-    return counted.filter(F.col("_home")).drop("_b", "_home")
+    counted = (home.unionByName(spill).withColumn("recent_count", F.sum("_m").over(w))
+               .filter(F.col("_home")).select(key, time_col, "recent_count"))
+    return rows.join(counted, [key, time_col], "inner")
 
 
 def recent_card_count(rows: DataFrame, lookback_ms: int = 300_000, bucket_ms: int = CARD_BUCKET_MS) -> DataFrame:

@@ -24,26 +24,29 @@ def dedupe_transactions(txns: DataFrame, key: str = "transaction_id", arrival: s
             .select(key, *[F.col(f"_r.{c}").alias(c) for c in others], "copies"))
 
 
-def late_arrivals(txns: DataFrame, delay_ms: int = 5_000, block_ms: int = 60_000) -> DataFrame:
+def late_arrivals(txns: DataFrame, delay_ms: int = 5_000, block_ms: int = 1_000) -> DataFrame:
     """Rows whose event time is more than ``delay_ms`` below the largest event time
     of all rows received strictly earlier (the 5-second watermark's view).
 
-    The running maximum over arrival order is computed in two levels:
-    the maximum per arrival block of ``block_ms`` (a small table whose
-    prefix maximum is taken in one window), and the running maximum inside
-    each block. No task sees more than one block of arrivals.
+    The running maximum over arrival order is built from distinct arrival
+    instants (rows sharing an instant share the answer), in two levels: the
+    maximum per arrival block of ``block_ms`` (a small table whose prefix
+    maximum is taken in one window) and the running maximum over the
+    instants inside each block. A block holds at most ``block_ms * 1000``
+    instants at microsecond resolution, however many rows arrive in it.
+    The answer per instant is then joined back to the rows.
     """
     arrived = F.unix_micros(F.col("received_at"))
-    rows = txns.select("transaction_id", "event_time", "received_at",
-                       arrived.alias("_arr"), bucket_start(arrived, block_ms * 1000).alias("_blk"))
-    blocks = rows.groupBy("_blk").agg(F.max("event_time").alias("_bmax"))
+    instants = (txns.groupBy(arrived.alias("_arr")).agg(F.max("event_time").alias("_imax"))
+                .withColumn("_blk", bucket_start(F.col("_arr"), block_ms * 1000)))
+    blocks = instants.groupBy("_blk").agg(F.max("_imax").alias("_bmax"))
     before = F.max("_bmax").over(Window.partitionBy().orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
     prefix = blocks.select("_blk", before.alias("_prefix"))
-    inside = F.max("event_time").over(Window.partitionBy("_blk").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1))
-    with_inside = rows.withColumn("_inside", inside)
-    joined = with_inside.join(prefix, "_blk", "left")
-    prior = F.greatest(F.col("_prefix"), F.col("_inside"))
-    return (joined.withColumn("_prior", prior)
+    inside = F.max("_imax").over(Window.partitionBy("_blk").orderBy("_arr").rowsBetween(Window.unboundedPreceding, -1))
+    prior = (instants.withColumn("_inside", inside).join(prefix, "_blk", "left")
+             .select("_arr", F.greatest(F.col("_prefix"), F.col("_inside")).alias("_prior")))
+    rows = txns.select("transaction_id", "event_time", "received_at", arrived.alias("_arr"))
+    return (rows.join(prior, "_arr", "inner")
             .filter(F.col("_prior").isNotNull() & (F.col("event_time") < F.col("_prior") - F.lit(delay_ms)))
             .select("transaction_id", "event_time", "received_at",
                     (F.col("_prior") - F.col("event_time")).cast("long").alias("behind_ms"),
