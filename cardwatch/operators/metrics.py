@@ -223,3 +223,39 @@ def sustained_alerts(samples: DataFrame, step_ms: int = SCRAPE_STEP_MS) -> DataF
         F.timestamp_millis(F.col("_start") + F.col("duration")).alias("fired_at"),
         F.when(F.col("_end") < F.col("_last"), F.timestamp_millis(F.col("_end") + F.lit(step_ms))).alias("resolved_at"),
     )
+
+
+def extrapolated_rate(samples: DataFrame, metric: str, range_ms: int = 60_000,
+                      step_ms: int = SCRAPE_STEP_MS) -> DataFrame:
+    """Counter increase and rate per evaluation step, extrapolated to the range
+    edges the way the monitoring system's ``rate()`` does.
+
+    At each step t, a series needs two samples in ``(t - range, t]``. The raw
+    increase runs from the first to the last of them, counting resets. It is
+    then stretched towards each edge of the range: by the distance to the
+    edge when that is under 1.1 average sample intervals, else by half an
+    interval; towards the start never further than the point where the
+    counter would have been zero. ``rate`` divides by the range in seconds.
+    Series without two samples in range (stale or new) give no row.
+    """
+    d = counter_deltas(samples, [metric]).withColumn("_ms", _ms(F.col("ts")))
+    at = d.withColumn("t", F.explode(_covered_steps(F.col("_ms"), range_ms, step_ms)))
+    per = at.groupBy(*SERIES, "t").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by(F.struct("_t", "value", "delta"), F.col("_t")).alias("f"),
+        F.max_by(F.struct("_t", "value"), F.col("_t")).alias("l"),
+        F.sum("delta").alias("dsum"),
+    ).filter(F.col("n") >= 2)
+    increase = F.col("dsum") - F.col("f.delta")
+    sampled = (F.col("l._t") - F.col("f._t")) / F.lit(1e6)
+    avg = sampled / (F.col("n") - 1)
+    to_start = (F.col("f._t") / F.lit(1e6)) - (F.col("t") - F.lit(range_ms)) / F.lit(1e3)
+    to_end = F.col("t") / F.lit(1e3) - F.col("l._t") / F.lit(1e6)
+    to_zero = F.when((increase > 0) & (F.col("f.value") >= 0), sampled * (F.col("f.value") / increase))
+    to_start = F.when(to_zero.isNotNull() & (to_zero < to_start), to_zero).otherwise(to_start)
+    limit = avg * F.lit(1.1)
+    stretch = (sampled + F.when(to_start < limit, to_start).otherwise(avg / 2)
+               + F.when(to_end < limit, to_end).otherwise(avg / 2))
+    extrapolated = increase * stretch / sampled
+    return per.select("job", "instance", F.timestamp_millis("t").alias("ts"),
+                      extrapolated.alias("increase"), (extrapolated / F.lit(range_ms / 1000.0)).alias("rate"))

@@ -56,3 +56,9 @@ def heap_usage_ratio(spark: SparkSession, root: str) -> DataFrame:
 def sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Episodes of the five monitoring rules that held for their duration."""
     return metrics.sustained_alerts(_samples(spark, root))
+
+
+def prometheus_style_rate(spark: SparkSession, root: str, metric: str = "flink_taskmanager_job_task_numRecordsIn",
+                          range_ms: int = 60_000, step_ms: int = 15_000) -> DataFrame:
+    """Counter rate per scrape step with edge extrapolation, as the throughput panel shows it."""
+    return metrics.extrapolated_rate(_samples(spark, root), metric, range_ms, step_ms)
