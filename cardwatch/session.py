@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/cardwatch/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, n: int):
+    """Temporarily cap ``spark.sql.shuffle.partitions`` at ``n``.
+
+    A streaming query fixes its state-store partition count at its first
+    start; sizing it to the cluster's cores keeps small micro-batches from
+    scheduling hundreds of near-empty stateful tasks.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    if int(old) > n:
+        spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
