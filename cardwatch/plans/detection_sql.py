@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enrichment and detection jobs.
+"""Check SQL (DuckDB dialect), written independently of the Spark plans, for the enrichment and detection jobs.
 
 Each constant states what the job of the same name returns, written as
 plainly as possible (full-table windows, range joins) so that it checks the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest jobs."""
+"""Check SQL (DuckDB dialect), written independently of the Spark plans, for the ingest jobs."""
 
 from cardwatch.plans.detection_sql import (
     CURRENT_BLOCKLIST_SQL,

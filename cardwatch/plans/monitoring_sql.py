@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the monitoring jobs."""
+"""Check SQL (DuckDB dialect), written independently of the Spark plans, for the monitoring jobs."""
 
 METRIC_LATEST_SQL = """
 SELECT job, instance, ts, value, value * 0.001 AS scaled FROM (

@@ -231,3 +231,9 @@ def transactions_within_radius(spark: SparkSession, root: str, lat: float = 34.0
     """Stored transactions within ``km`` of a point."""
     found = search.within_radius(stored_transactions(spark, root), lat, lon, km)
     return found.select("transaction_id", "kind", "distance_km")
+
+
+def blocked_card_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed card: attempts before and after its listing."""
+    use_utc(spark)
+    return investigate.blocked_card_activity(read_table(spark, root, "card_txns"), lookups(spark, root).blocklist)

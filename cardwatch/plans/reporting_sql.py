@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reporting, search, quality and
+"""Check SQL (DuckDB dialect), written independently of the Spark plans, for the reporting, search, quality and
 investigation jobs."""
 
 from cardwatch.plans.detection_sql import (
@@ -358,3 +358,14 @@ SELECT transaction_id, event_time, blocked, CASE WHEN blocked THEN coalesce(bl_r
        CASE WHEN NOT blocked THEN (CASE WHEN m_found THEN coalesce(m_verified, false) ELSE true END) END AS merchant_verified
 FROM s
 """
+
+BLOCKED_CARD_ACTIVITY_SQL = f"""
+WITH b AS ({CURRENT_BLOCKLIST_SQL}), j AS (
+  SELECT t.card_number, b.reason, b.blocked_at, t.event_time,
+         coalesce(t.event_time * 1000 >= epoch_us({parse_iso_sql('b.blocked_at')}), false) AS after
+  FROM card_txns t JOIN b ON t.card_number = b.card_number)
+SELECT {mask_sql('card_number')} AS card_number, reason, blocked_at,
+       count(*) FILTER (WHERE NOT after) AS attempts_before, count(*) FILTER (WHERE after) AS attempts_after,
+       min(event_time) FILTER (WHERE after) AS first_after, max(event_time) FILTER (WHERE after) AS last_after
+FROM j GROUP BY j.card_number, reason, blocked_at
+"""

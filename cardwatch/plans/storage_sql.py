@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the storage jobs."""
+"""Check SQL (DuckDB dialect), written independently of the Spark plans, for the storage jobs."""
 
 from cardwatch.plans.detection_sql import ENRICHED_SQL, COUNTRY_WINDOW_STATS_SQL, parse_iso_sql
 from cardwatch.sources.schemas import ALERT_FIELDS

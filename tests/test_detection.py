@@ -1,4 +1,4 @@
-"""Enrichment and detectors against their reference SQL, on clean and odd tables."""
+"""Enrichment and detectors against their check SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd", "sf01"])
-def test_matches_reference_sql(spark, request, tables, name, sql):
+def test_matches_check_sql(spark, request, tables, name, sql):
     root = request.getfixturevalue(tables)
     n = assert_same(getattr(detection, name)(spark, root), root, sql)
     assert n > 0

@@ -1,4 +1,4 @@
-"""Column expressions against hand-worked values."""
+"""Column expressions against hand-worked values (card numbers are made up)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a fixed result against its reference SQL, on clean and odd tables."""
+"""Every job with a fixed result against its check SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
         "international_share", "card_risk_profile", "merchant_risk_report", "daily_fraud_summary",
         "card_daily_spend", "dedupe_transactions", "late_arrivals", "ingest_quality_report",
         "velocity_alert_transactions", "velocity_threshold_sweep", "rule_backtest", "alert_id_collisions",
-        "point_in_time_enrichment",
+        "point_in_time_enrichment", "blocked_card_activity",
     ]
 ] + [
     (storage, storage_sql, n) for n in [
@@ -48,7 +48,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, tables, module, sql_module, name):
+def test_matches_check_sql(spark, request, tables, module, sql_module, name):
     root = request.getfixturevalue(tables)
     sql = getattr(sql_module, name.upper() + "_SQL")
     assert_same(getattr(module, name)(spark, root), root, sql)

@@ -79,6 +79,7 @@ def test_alert_upsert_is_idempotent(spark, scratch, sf001):
 
 
 def test_pan_scan_flags_full_numbers(spark):
+    # Made-up card numbers.
     df = spark.createDataFrame([("4111111111111", "x"), ("4111XXXXXXXX1111", "y")], "card_number string, city string")
     got = {r["column"]: r["values_with_pan"] for r in storage.pan_scan(df, ["card_number", "city"]).collect()}
     assert got == {"card_number": 1, "city": 0}
