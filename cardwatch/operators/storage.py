@@ -116,8 +116,13 @@ def aggregates_by_day(stats: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- tables
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions present in ``df``; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions present in ``df``; other partitions stay as they are.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks into few files; adaptive execution splits a partition
+    that is too large (a busy day) and merges small ones.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
