@@ -55,3 +55,51 @@ g AS (
 SELECT job, instance, epoch_ms(b) AS step_start, CASE WHEN mx <> 0 THEN used / mx END AS ratio
 FROM g WHERE nu > 0 AND nm > 0
 """
+
+
+def _visible(source: str) -> str:
+    """Each row of ``source`` (with ``ms``) at every step t with ms in (t - 300 s, t]."""
+    return f"""
+SELECT x.*, unnest(range(((x.ms + 14999) // 15000) * 15000, x.ms + 300000, 15000)) AS t FROM ({source}) x
+"""
+
+
+def _gauge(metric: str) -> str:
+    src = f"SELECT job, instance, ts, value, epoch_ms(ts) AS ms FROM runtime_samples WHERE metric = '{metric}'"
+    return f"""
+SELECT job, instance, t, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM (
+  SELECT job, instance, t, arg_max(value, (epoch_us(ts), value)) AS v FROM ({_visible(src)}) GROUP BY ALL)
+"""
+
+
+_FAILED = "'flink_jobmanager_job_numberOfFailedCheckpoints'"
+_USED, _MAX = "flink_taskmanager_Status_JVM_Memory_Heap_Used", "flink_taskmanager_Status_JVM_Memory_Heap_Max"
+
+_CONDITIONS = f"""
+SELECT 'ServiceDown' AS alert, 'critical' AS severity, 60000 AS duration, job, instance, t, coalesce(v = 0, false) AS holds
+FROM ({_gauge('up')})
+UNION ALL
+SELECT 'FlinkJobDown', 'critical', 120000, job, instance, t, coalesce(v = 0, false) FROM ({_gauge('flink_jobmanager_job_uptime')})
+UNION ALL
+SELECT 'FlinkCheckpointFailing', 'warning', 300000, job, instance, t, coalesce(sum(delta) > 3, false)
+FROM ({_visible(f"SELECT *, epoch_ms(ts) AS ms FROM ({deltas_sql(_FAILED)})")}) GROUP BY job, instance, t
+UNION ALL
+SELECT 'FlinkJobRestarted', 'warning', 60000, job, instance, t, coalesce(v > 0, false) FROM ({_gauge('flink_jobmanager_job_numRestarts')})
+UNION ALL
+SELECT 'FlinkHighHeapUsage', 'warning', 300000, job, instance, t,
+       coalesce(CASE WHEN mx <> 0 THEN u / mx END > 0.9, false)
+FROM (
+  SELECT coalesce(u.job, m.job) AS job, coalesce(u.instance, m.instance) AS instance, coalesce(u.t, m.t) AS t,
+         u.v AS u, m.v AS mx
+  FROM ({_gauge(_USED)}) u FULL OUTER JOIN ({_gauge(_MAX)}) m USING (job, instance, t))
+"""
+
+SUSTAINED_ALERTS_SQL = f"""
+WITH c AS ({_CONDITIONS}),
+last AS (SELECT alert, job, instance, max(t) AS last_t FROM c GROUP BY ALL),
+h AS (SELECT *, t - 15000 * row_number() OVER (PARTITION BY alert, job, instance ORDER BY t) AS run FROM c WHERE holds),
+e AS (SELECT alert, severity, duration, job, instance, run, min(t) AS s, max(t) AS e FROM h GROUP BY ALL)
+SELECT e.alert, severity, e.job, e.instance, epoch_ms(s + duration) AS fired_at,
+       CASE WHEN e.e < last.last_t THEN epoch_ms(e.e + 15000) END AS resolved_at
+FROM e JOIN last USING (alert, job, instance) WHERE e.e - s >= duration
+"""

@@ -42,6 +42,7 @@ CASES = [
 ] + [
     (monitoring, monitoring_sql, n) for n in [
         "metric_latest", "records_total", "metric_series", "counter_rate", "records_throughput", "heap_usage_ratio",
+        "sustained_alerts",
     ]
 ]
 
