@@ -170,7 +170,7 @@ SELECT 'AMOUNT_ANOMALY' AS alert_type,
        masked_card AS card_number, 'FLAG_FOR_REVIEW' AS recommended_action,
        coalesce(amount, 0) AS transaction_amount, {r2_sql('avg')} AS rolling_average,
        CASE WHEN avg <> 0 THEN {r2_sql('coalesce(amount, 0) / avg')} END AS anomaly_factor,
-       3.0 AS threshold_factor, merchant_name AS merchant, country,
+       CAST(3.0 AS DOUBLE) AS threshold_factor, merchant_name AS merchant, country,
        CAST(ws AS BIGINT) AS window_start, CAST(ws + 3600000 AS BIGINT) AS window_end,
        CAST(n AS INTEGER) AS transactions_in_window, CAST(ws + 3600000 AS BIGINT) AS alert_time
 FROM j

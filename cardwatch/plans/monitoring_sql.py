@@ -14,7 +14,7 @@ SELECT metric, sum(value) AS total, count(*) AS series FROM (
 """
 
 METRIC_SERIES_SQL = """
-SELECT job, instance, epoch_ms(epoch_ms(ts) - (epoch_ms(ts) % 60000)) AS bucket_start,
+SELECT job, instance, timezone('UTC', epoch_ms(epoch_ms(ts) - (epoch_ms(ts) % 60000))) AS bucket_start,
        arg_max(value, ts) AS value, count(*) AS samples
 FROM runtime_samples WHERE metric = 'flink_taskmanager_Status_JVM_Memory_Heap_Used' GROUP BY 1, 2, 3
 """
@@ -36,7 +36,7 @@ SELECT job, instance, ts, inc AS increase, inc / 60.0 AS rate FROM (
 """
 
 RECORDS_THROUGHPUT_SQL = f"""
-SELECT metric, epoch_ms(epoch_ms(ts) - (epoch_ms(ts) % 60000)) AS minute_start, sum(delta) / 60.0 AS per_second
+SELECT metric, timezone('UTC', epoch_ms(epoch_ms(ts) - (epoch_ms(ts) % 60000))) AS minute_start, sum(delta) / 60.0 AS per_second
 FROM ({deltas_sql("'flink_taskmanager_job_task_numRecordsIn', 'flink_taskmanager_job_task_numRecordsOut'")})
 GROUP BY 1, 2
 """
@@ -52,7 +52,7 @@ g AS (
          arg_max(value, ts) FILTER (WHERE part = 'max') AS mx,
          count(*) FILTER (WHERE part = 'used') AS nu, count(*) FILTER (WHERE part = 'max') AS nm
   FROM s WHERE part IS NOT NULL GROUP BY 1, 2, 3)
-SELECT job, instance, epoch_ms(b) AS step_start, CASE WHEN mx <> 0 THEN used / mx END AS ratio
+SELECT job, instance, timezone('UTC', epoch_ms(b)) AS step_start, CASE WHEN mx <> 0 THEN used / mx END AS ratio
 FROM g WHERE nu > 0 AND nm > 0
 """
 
@@ -99,7 +99,7 @@ WITH c AS ({_CONDITIONS}),
 last AS (SELECT alert, job, instance, max(t) AS last_t FROM c GROUP BY ALL),
 h AS (SELECT *, t - 15000 * row_number() OVER (PARTITION BY alert, job, instance ORDER BY t) AS run FROM c WHERE holds),
 e AS (SELECT alert, severity, duration, job, instance, run, min(t) AS s, max(t) AS e FROM h GROUP BY ALL)
-SELECT e.alert, severity, e.job, e.instance, epoch_ms(s + duration) AS fired_at,
-       CASE WHEN e.e < last.last_t THEN epoch_ms(e.e + 15000) END AS resolved_at
+SELECT e.alert, severity, e.job, e.instance, timezone('UTC', epoch_ms(s + duration)) AS fired_at,
+       CASE WHEN e.e < last.last_t THEN timezone('UTC', epoch_ms(e.e + 15000)) END AS resolved_at
 FROM e JOIN last USING (alert, job, instance) WHERE e.e - s >= duration
 """

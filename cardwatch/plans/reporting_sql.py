@@ -15,7 +15,7 @@ from cardwatch.plans.storage_sql import STORED_ALERTS_SQL, STORED_TRANSACTIONS_S
 E = f"({ENRICHED_SQL})"
 
 VOLUME_PER_MINUTE_SQL = f"""
-SELECT epoch_ms(event_time - (event_time % 60000)) AS bucket_start, count(*) AS transactions FROM {E} GROUP BY 1
+SELECT timezone('UTC', epoch_ms(event_time - (event_time % 60000))) AS bucket_start, count(*) AS transactions FROM {E} GROUP BY 1
 """
 
 RISK_LEVEL_DISTRIBUTION_SQL = f"""
@@ -255,7 +255,7 @@ SELECT 'empty_country' AS "check", count(*) FILTER (WHERE country = '') AS rows
   UNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE timestamp IS NOT NULL AND {parse_iso_sql('timestamp')} IS NULL) FROM card_txns
   UNION ALL SELECT 'negative_amount', count(*) FILTER (WHERE amount < 0) FROM card_txns
   UNION ALL SELECT 'unregistered_merchant', count(*) FILTER (WHERE merchant_id IS NOT NULL AND merchant_id NOT IN (SELECT merchant_id FROM merchant_registry)) FROM card_txns
-  UNION ALL SELECT 'repeated_id', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM card_txns GROUP BY transaction_id HAVING count(*) > 1)
+  UNION ALL SELECT 'repeated_id', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM card_txns GROUP BY transaction_id HAVING count(*) > 1)
 """
 
 D = f"({DETECTOR_ROWS_SQL})"
