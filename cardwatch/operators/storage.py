@@ -243,3 +243,17 @@ def assert_masked(scan: DataFrame) -> DataFrame:
 
 def stored_transaction_view(stored: DataFrame, columns: Sequence[str] = STORED_TRANSACTION_COLUMNS) -> DataFrame:
     return stored.select(*columns)
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give records a declared schema: each field cast with ``try_cast`` (values
+    that do not fit become nulls), absent fields typed nulls, others dropped."""
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
+
+
+def all_transactions(enriched: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The enriched and blocked outputs as one table (what reports read)."""
+    return enriched.unionByName(blocked, allowMissingColumns=True)

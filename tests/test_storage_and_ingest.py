@@ -107,3 +107,23 @@ def test_serialised_alerts_map_back_to_the_rows(spark, sf001):
     original = [{k: v for k, v in r.asDict().items() if v is not None} for r in feed.collect()]
     key = lambda d: json.dumps(d, sort_keys=True)
     assert sorted(map(key, back)) == sorted(map(key, original))
+
+
+def test_conform_schema_types_and_fills(spark):
+    from pyspark.sql import types as T
+    df = spark.createDataFrame([("12.5", "x", "junk")], "amount string, card_number string, other string")
+    schema = T.StructType([T.StructField("amount", T.DoubleType()), T.StructField("event_time", T.LongType()),
+                           T.StructField("card_number", T.StringType())])
+    row = storage.conform_schema(df, schema).first()
+    assert row.asDict() == {"amount": 12.5, "event_time": None, "card_number": "x"}
+    bad = storage.conform_schema(spark.createDataFrame([("abc",)], "amount string"), schema).first()
+    assert bad["amount"] is None
+
+
+def test_all_transactions_is_the_bag_union(spark):
+    bl, reg, cr = lookups_frames(spark, [("4000000000009999", "LOST_OR_STOLEN", "HIGH", None, None)])
+    rows = [txn("a", "4000000000009999", 0), txn("b", "4111111111111111", 1), txn("b", "4111111111111111", 1)]
+    e = enrich(frame(spark, rows), Lookups.from_logs(bl, reg, cr))
+    from cardwatch.operators.enrich import split_blocked
+    good, blocked = split_blocked(e)
+    assert storage.all_transactions(good, blocked).count() == 3
