@@ -241,10 +241,6 @@ def assert_masked(scan: DataFrame) -> DataFrame:
     return scan
 
 
-def stored_transaction_view(stored: DataFrame, columns: Sequence[str] = STORED_TRANSACTION_COLUMNS) -> DataFrame:
-    return stored.select(*columns)
-
-
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Give records a declared schema: each field cast with ``try_cast`` (values
     that do not fit become nulls), absent fields typed nulls, others dropped."""

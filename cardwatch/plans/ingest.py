@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import detect
-from cardwatch.operators.enrich import Lookups, detector_input, enrich
+from cardwatch.operators.enrich import detector_input, enrich
 from cardwatch.plans.common import enriched_transactions, lookups
 from cardwatch.session import run_folder, use_utc
 from cardwatch.sources import messages

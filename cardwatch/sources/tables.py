@@ -28,11 +28,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
-
-
-def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files as a stream with the declared schema of ``name``."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

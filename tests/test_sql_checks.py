@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from cardwatch.plans import (
-    detection,
     ingest,
     ingest_sql,
     monitoring,

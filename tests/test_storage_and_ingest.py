@@ -127,3 +127,10 @@ def test_all_transactions_is_the_bag_union(spark):
     from cardwatch.operators.enrich import split_blocked
     good, blocked = split_blocked(e)
     assert storage.all_transactions(good, blocked).count() == 3
+
+
+def test_lookup_upsert_replaces_by_key(spark):
+    from cardwatch.sources.dimensions import upsert_by_key
+    cur = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    new = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
+    assert sorted(upsert_by_key(cur, new, "k").collect()) == [("a", 1), ("b", 20), ("c", 30)]
