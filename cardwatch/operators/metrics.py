@@ -256,6 +256,6 @@ def extrapolated_rate(samples: DataFrame, metric: str, range_ms: int = 60_000,
     limit = avg * F.lit(1.1)
     stretch = (sampled + F.when(to_start < limit, to_start).otherwise(avg / 2)
                + F.when(to_end < limit, to_end).otherwise(avg / 2))
-    extrapolated = increase * stretch / sampled
+    extrapolated = F.try_divide(increase * stretch, sampled)
     return per.select("job", "instance", F.timestamp_millis("t").alias("ts"),
                       extrapolated.alias("increase"), (extrapolated / F.lit(range_ms / 1000.0)).alias("rate"))
