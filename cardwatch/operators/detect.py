@@ -377,3 +377,26 @@ def all_alerts(rows: DataFrame, extra: Sequence[Detector] = ()) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(as_alert_record(p))
     return out
+
+
+# Fields that identify one alert of each type (the same alert recomputed or
+# replayed gets the same id; different cards or windows get different ids).
+ALERT_IDENTITY = ["alert_type", "card_number", "window_start", "window_end", "first_time", "second_time",
+                  "first_country", "second_country", "transaction_amount", "alert_time"]
+
+
+def with_alert_id(alerts: DataFrame, secret: str | None = None) -> DataFrame:
+    """Adds ``alert_id``: a SHA-256 over the alert's identifying fields.
+
+    Unlike a document id built from the detection wall-clock time and type,
+    it does not collide for different cards detected in the same
+    millisecond (only two cards with the same masked number and identical
+    alert fields would share it), and it repeats exactly when an alert is
+    replayed, so storing alerts by it is idempotent. With ``secret`` the
+    hash is keyed, so ids cannot be recomputed from the visible fields.
+    """
+    present = [c for c in ALERT_IDENTITY if c in alerts.columns]
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("∅")) for c in present]
+    if secret:
+        parts = [F.lit(secret), *parts]
+    return alerts.withColumn("alert_id", F.sha2(F.concat_ws("␟", *parts), 256))

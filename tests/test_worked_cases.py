@@ -114,3 +114,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = detect.all_alerts(rows)
     b = detect.all_alerts(rows.repartition(7, F.col("transaction_id")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_alert_ids_are_stable_and_distinct(spark):
+    specs = [("4111111111111111", i, "US", 1.0) for i in range(7)] + [("4222222222222222", i, "US", 1.0) for i in range(7)]
+    alerts = detect.with_alert_id(detect.all_alerts(rows_of(spark, specs)))
+    ids = [r["alert_id"] for r in alerts.collect()]
+    again = [r["alert_id"] for r in detect.with_alert_id(detect.all_alerts(rows_of(spark, specs))).collect()]
+    assert len(ids) == 2 and len(set(ids)) == 2 and sorted(ids) == sorted(again)
+    keyed = {r["alert_id"] for r in detect.with_alert_id(detect.all_alerts(rows_of(spark, specs)), "k").collect()}
+    assert keyed.isdisjoint(ids)
