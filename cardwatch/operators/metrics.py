@@ -110,6 +110,23 @@ def counter_throughput(samples: DataFrame, metrics: Sequence[str], step_ms: int
                     (F.col("_inc") / F.lit(step_ms / 1000.0)).alias("per_second")))
 
 
+def metric_ratio(samples: DataFrame, numerator: str, denominator: str, step_ms: int = SCRAPE_STEP_MS) -> DataFrame:
+    """One metric over another, matched on job and instance labels and step:
+    latest numerator / latest denominator in each step holding both; null
+    when the denominator is 0."""
+    s = samples.filter(F.col("metric").isin(numerator, denominator))
+    b = bucket_start(_ms(F.col("ts")), step_ms)
+    latest = lambda which: F.max_by(F.when(F.col("metric") == which, F.col("value")),
+                                    F.when(F.col("metric") == which, F.struct("ts", "value")))
+    agg = (s.groupBy("job", "instance", b.alias("_b"))
+           .agg(latest(numerator).alias("_num"), latest(denominator).alias("_den"),
+                F.count_if(F.col("metric") == numerator).alias("_nn"),
+                F.count_if(F.col("metric") == denominator).alias("_nd")))
+    return agg.filter((F.col("_nn") > 0) & (F.col("_nd") > 0)).select(
+        "job", "instance", F.timestamp_millis("_b").alias("step_start"),
+        F.when(F.col("_den") != 0, F.col("_num") / F.col("_den")).alias("ratio"))
+
+
 def heap_metric(job: Column, part: str) -> Column:
     return F.concat(F.lit("flink_"), job, F.lit(f"_Status_JVM_Memory_Heap_{part}"))
 

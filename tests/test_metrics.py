@@ -56,3 +56,10 @@ def test_heap_ratio_needs_both_metrics(spark):
     got = {(r["instance"], r["step_start"].replace(tzinfo=UTC)): r["ratio"]
            for r in metrics.heap_usage_ratio(samples(spark, rows)).collect()}
     assert got == {("h:1", T0): 0.5, ("h:2", T0): None}
+
+
+def test_metric_ratio_matches_labels_and_steps(spark):
+    rows = [("a", "j", "h:1", 0, 3), ("b", "j", "h:1", 2, 4), ("a", "j", "h:2", 0, 1), ("b", "j", "h:1", 20, 8)]
+    got = {(r["instance"], r["step_start"].replace(tzinfo=UTC)): r["ratio"]
+           for r in metrics.metric_ratio(samples(spark, rows), "a", "b").collect()}
+    assert got == {("h:1", T0): 0.75}
