@@ -134,3 +134,14 @@ def test_lookup_upsert_replaces_by_key(spark):
     cur = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     new = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
     assert sorted(upsert_by_key(cur, new, "k").collect()) == [("a", 1), ("b", 20), ("c", 30)]
+
+
+def test_retention_keeps_hot_and_warm_partitions(spark):
+    rows = [("t1", "enriched", dt.date(2026, 3, 7)), ("t2", "enriched", dt.date(2026, 2, 20)),
+            ("t3", "blocked", dt.date(2026, 1, 1))]
+    stored = spark.createDataFrame(rows, "transaction_id string, kind string, date date")
+    tiers = storage.retention_tiers(stored, dt.date(2026, 3, 8))
+    got = {r["transaction_id"] for r in storage.without_expired(stored, tiers).collect()}
+    assert {r["date"]: r["tier"] for r in tiers.collect()} == {
+        dt.date(2026, 3, 7): "hot", dt.date(2026, 2, 20): "warm", dt.date(2026, 1, 1): "expired"}
+    assert got == {"t1", "t2"}
