@@ -145,3 +145,14 @@ def test_retention_keeps_hot_and_warm_partitions(spark):
     assert {r["date"]: r["tier"] for r in tiers.collect()} == {
         dt.date(2026, 3, 7): "hot", dt.date(2026, 2, 20): "warm", dt.date(2026, 1, 1): "expired"}
     assert got == {"t1", "t2"}
+
+
+def test_every_record_is_accounted_for(spark, sf001):
+    from cardwatch.operators.enrich import split_blocked
+    from cardwatch.plans.common import lookups
+    records = read_table(spark, sf001, "txn_messages")
+    accepted, rejected = messages.split_parsed(messages.parse_transactions(records))
+    enriched, blocked = split_blocked(enrich(accepted, lookups(spark, sf001)))
+    assert enriched.count() + blocked.count() + rejected.count() == records.count()
+    stored = storage.prepare_transactions(enrich(read_table(spark, sf001, "card_txns"), lookups(spark, sf001)))
+    assert all(r["values_with_pan"] == 0 for r in storage.pan_scan(stored).collect())
