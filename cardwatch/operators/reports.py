@@ -32,8 +32,14 @@ def count_share(df: DataFrame, column: str) -> DataFrame:
     return counted.select(column, "transactions", _share(counted).alias("pct"))
 
 
-def volume_over_time(txns: DataFrame, interval_ms: int = 60_000) -> DataFrame:
-    """Rows per epoch-aligned bucket of event time; empty buckets give no row."""
+def volume_over_time(txns: DataFrame, interval_ms: int = 60_000, start_ms: int | None = None,
+                     end_ms: int | None = None) -> DataFrame:
+    """Rows per epoch-aligned bucket of event time, optionally only event times
+    in ``[start_ms, end_ms)`` (the panel's time picker); empty buckets give no row."""
+    if start_ms is not None:
+        txns = txns.filter(F.col("event_time") >= F.lit(start_ms))
+    if end_ms is not None:
+        txns = txns.filter(F.col("event_time") < F.lit(end_ms))
     return (txns.groupBy(bucket_start(F.col("event_time"), interval_ms).alias("_b"))
             .agg(F.count(F.lit(1)).alias("transactions"))
             .select(from_millis(F.col("_b")).alias("bucket_start"), "transactions"))

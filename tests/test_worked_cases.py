@@ -124,3 +124,12 @@ def test_alert_ids_are_stable_and_distinct(spark):
     assert len(ids) == 2 and len(set(ids)) == 2 and sorted(ids) == sorted(again)
     keyed = {r["alert_id"] for r in detect.with_alert_id(detect.all_alerts(rows_of(spark, specs)), "k").collect()}
     assert keyed.isdisjoint(ids)
+
+
+def test_volume_over_time_respects_the_time_range(spark):
+    from cardwatch.operators import reports
+    from rows import HOUR0
+    df = enriched(spark, [txn(f"t{i}", "4111111111111111", i * 30.0) for i in range(10)])
+    all_buckets = {r["transactions"] for r in reports.volume_over_time(df).collect()}
+    ranged = reports.volume_over_time(df, start_ms=HOUR0 + 60_000, end_ms=HOUR0 + 180_000).collect()
+    assert all_buckets == {2} and sorted(r["transactions"] for r in ranged) == [2, 2]
