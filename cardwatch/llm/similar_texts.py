@@ -58,17 +58,20 @@ def group_similar(
     shared = placed.groupBy("tile").count().filter("count > 1").select(
         "tile", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")
     )
-    members = staged(
-        placed.join(shared, "tile").join(classes.select("class", "n", "signature"), "class"), "tile-members"
-    )
+    members = staged(placed.join(shared, "tile"), "tile-members")
+
+    alone = members.withColumn("group", F.col("class"))
+    pairs = candidates(alone.join(classes.drop("tiles", "text_key"), "class"), percent, first_only=True)
+    first = verified(pairs, documents, text, sets, width, percent)
 
-    first = verified(candidates(members.withColumn("group", F.col("class")), percent, first_only=True),
-                     documents, text, sets, width, percent)
     groups = staged(connected_components(first), "groups")
-    grouped = members.join(groups, F.col("class") == F.col("node"), "left").withColumn(
-        "group", F.coalesce("root", "class")
+    grouped = members.join(groups, F.col("class") == F.col("node"), "left").select(
+        "tile", "blocks", "class", F.coalesce("root", "class").alias("group")
     )
-    second = verified(candidates(grouped, percent, first_only=False), documents, text, sets, width, percent)
+    several = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    apart = grouped.join(several.filter("low < high").select("tile"), "tile")
+    pairs = candidates(apart.join(classes.drop("text_key"), "class"), percent, first_only=False)
+    second = verified(pairs, documents, text, sets, width, percent)
     groups = connected_components(first.unionByName(second))
 
     rooted = sets.join(groups, F.col("class") == F.col("node"), "left").select(
@@ -126,14 +129,15 @@ def candidates(members: DataFrame, percent: int, first_only: bool) -> DataFrame:
     """Pairs (a, b) of classes that share a tile and may be linked by their bitmaps.
 
     A tile of many classes is cut into blocks, and each pair of blocks is
-    compared on its own. Pairs of one group are left out.
+    compared on its own. Pairs of one group are left out. Unless only first
+    partners are asked for, a pair comes from the first tile it shares.
     """
     block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     cells = (
         members.withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("tile", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-                "block", "n", "class", "group", "signature")
+                "block", "n", "class", "group", "signature", *([] if first_only else ["tiles"]))
     )
     return (
         cells.repartition(*TILE).sortWithinPartitions(*TILE, "n", "class")
@@ -163,6 +167,9 @@ def tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int, first_only: boo
         rows[c].to_numpy() for c in ("n", "class", "group", "block", "one", "two")
     )
     bits = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    if not first_only:
+        keys = rows["tiles"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        tile = rows["tile"].to_numpy()
     filled = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
     left, right = [], []
     for start, end in zip(starts, starts[1:], strict=False):
@@ -187,6 +194,9 @@ def tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int, first_only: boo
             overlap = np.minimum(n[i] - (filled[i] - both), n[j] - (filled[j] - both))
             j = j[100 * overlap >= percent * (n[i] + n[j] - overlap)]
             open_rows[j - start] = False
+            if not first_only and len(j):
+                shared = (keys[j] == keys[i]).argmax(axis=1)
+                j = j[keys[i][shared] == tile[i]]
             left.append(np.full(len(j), classes[i]))
             right.append(classes[j])
     if left:
