@@ -55,10 +55,10 @@ def search_exact(
     query_blocks = -(-queries.count() // queries_per_block) or 1
     block = F.xxhash64("id")
     pair = ["dim", "row_block", "query_block"]
-    left = rows.withColumn("row_block", F.pmod(block, F.lit(row_blocks))).withColumn(
+    left = rows.withColumn("row_block", F.pmod(block, F.lit(row_blocks)).cast("int")).withColumn(
         "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
     )
-    right = queries.withColumn("query_block", F.pmod(block, F.lit(query_blocks))).withColumn(
+    right = queries.withColumn("query_block", F.pmod(block, F.lit(query_blocks)).cast("int")).withColumn(
         "row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))
     )
 

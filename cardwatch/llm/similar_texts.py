@@ -53,7 +53,9 @@ def group_similar(
                     "key long, text_key long, n long, class long, signature binary, tiles array<long>"),
         "shingle-sets",
     )
-    classes = sets.filter("n > 0").dropDuplicates(["class"]).select("class", "n", "signature", "tiles", "text_key")
+    classes = staged(
+        sets.filter("n > 0").dropDuplicates(["class"]).select("class", "n", "signature", "tiles", "text_key"), "classes"
+    )
     placed = classes.select(F.explode("tiles").alias("tile"), "class")
     shared = placed.groupBy("tile").count().filter("count > 1").select(
         "tile", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")
@@ -62,7 +64,7 @@ def group_similar(
 
     alone = members.withColumn("group", F.col("class"))
     pairs = candidates(alone.join(classes.drop("tiles", "text_key"), "class"), percent, first_only=True)
-    first = verified(pairs, documents, text, sets, width, percent)
+    first = verified(pairs, documents, text, classes, width, percent)
 
     groups = staged(connected_components(first), "groups")
     grouped = members.join(groups, F.col("class") == F.col("node"), "left").select(
@@ -71,8 +73,8 @@ def group_similar(
     several = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     apart = grouped.join(several.filter("low < high").select("tile"), "tile")
     pairs = candidates(apart.join(classes.drop("text_key"), "class"), percent, first_only=False)
-    second = verified(pairs, documents, text, sets, width, percent)
-    groups = connected_components(first.unionByName(second))
+    second = verified(pairs, documents, text, classes, width, percent)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(second))
 
     rooted = sets.join(groups, F.col("class") == F.col("node"), "left").select(
         "key", "n", F.coalesce("root", "class").alias("component")
@@ -204,11 +206,11 @@ def tile_pairs(rows: pa.Table, starts: np.ndarray, percent: int, first_only: boo
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def verified(pairs: DataFrame, documents: DataFrame, text: str, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, documents: DataFrame, text: str, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets of shingles reach the similarity, counted exactly."""
     pairs = staged(pairs, "pairs")
     involved = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
-    sources = sets.join(involved, "class", "left_semi").groupBy("class").agg(F.min("text_key").alias("text_key"))
+    sources = classes.select("class", "text_key").join(involved, "class", "left_semi")
     texts = (
         documents.select(F.xxhash64(text).alias("text_key"), F.col(f"`{text}`").alias("text"))
         .join(sources, "text_key").groupBy("class").agg(F.first("text").alias("text"))
