@@ -25,7 +25,7 @@ FOUND = "query_id long, vec_id long, score long"
 
 def search_exact(
     vectors: DataFrame,
-    is_query: Column,
+    is_query: Column | str,
     k: int,
     key: str = "vec_id",
     vector: str = "embedding",

@@ -51,7 +51,7 @@ def nearest_axes(units: np.ndarray, table: int, probes: int) -> np.ndarray:
 
 def search_near(
     vectors: DataFrame,
-    is_query: Column,
+    is_query: Column | str,
     k: int,
     key: str = "vec_id",
     vector: str = "embedding",
