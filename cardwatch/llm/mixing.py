@@ -159,9 +159,9 @@ def fit_rates(judged: DataFrame, targets: list[float], rounds: int = 40, toleran
     return [float(m) for m in multipliers]
 
 
-def rate(multipliers) -> Column:
+def rate(multipliers, posteriors: str = "posteriors") -> Column:
     """A document's rate as an expression on its posteriors."""
-    weighted = sum((F.col("posteriors")[d] * float(m) for d, m in enumerate(multipliers)), F.lit(0.0))
+    weighted = sum((F.col(posteriors)[d] * float(m) for d, m in enumerate(multipliers)), F.lit(0.0))
     return F.greatest(F.lit(0.0), 1 - weighted)
 
 
@@ -170,18 +170,31 @@ def mix_to_targets(
 ) -> DataFrame:
     """Add ``tokens``, ``posteriors``, ``domain`` (the likeliest) and ``rate`` to every document.
 
-    ``targets`` gives the wanted share of each domain; they are scaled to
-    ``budget`` times all tokens, and a domain without a target gets none. Null
-    and empty texts have no tokens but a rate like any other. If the model has
-    no domains, rates are 1 and the domain is null. Added columns replace
-    input columns of the same names.
+    ``targets`` gives the wanted share of each domain. Documents whose
+    likeliest domain has no target, or 0, get rate 0. The others are rated by
+    their probabilities of the wanted domains alone, so that a small chance of
+    an unwanted one does not count against them; their expected tokens come to
+    ``budget`` times what they have now.
+
+    Null and empty texts have no tokens but a rate like any other. If the
+    model has no domain with a target, rates are 1; without any domain,
+    ``domain`` is null. Added columns replace input columns of the same names.
     """
     kept = documents.drop("tokens", "posteriors", "domain", "rate")
     judged = staged(domain_posteriors(kept, model, text), "posteriors")
-    wanted = np.array([max(0.0, targets.get(d, 0.0)) for d in model.domains])
-    if not wanted.sum():
+    if not model.domains:
         return judged.withColumn("domain", F.lit(None).cast("string")).withColumn("rate", F.lit(1.0))
-    multipliers = fit_rates(judged.select("tokens", "posteriors"), list(budget * wanted / wanted.sum()))
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    names = F.array(*[F.lit(d) for d in model.domains])
-    return judged.withColumn("domain", F.element_at(names, likeliest)).withColumn("rate", rate(multipliers))
+    judged = judged.withColumn("domain", F.element_at(F.array(*[F.lit(d) for d in model.domains]), likeliest))
+    wanted = {d: targets[d] for d in model.domains if targets.get(d, 0) > 0}
+    if not wanted:
+        return judged.withColumn("rate", F.lit(1.0))
+    among = [F.col("posteriors")[model.domains.index(d)] for d in wanted]
+    shares = F.transform(F.array(*among), lambda p: p / sum(among, F.lit(0.0)))
+    rated = judged.filter(F.col("domain").isin(*wanted)).select("tokens", shares.alias("posteriors"))
+    multipliers = fit_rates(rated, [budget * w / sum(wanted.values()) for w in wanted.values()])
+    return (
+        judged.withColumn("_shares", shares)
+        .withColumn("rate", F.when(F.col("domain").isin(*wanted), rate(multipliers, "_shares")).otherwise(0.0))
+        .drop("_shares")
+    )

@@ -32,14 +32,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents by their rates, rounded to whole numbers.
+    """Drop toxic documents, whose rate is 0, and repeat others by their rates.
 
-    Rates of good documents lie near 1, so each stays at least once; toxic
-    ones have rate 0.
+    Rates are rounded to whole numbers, but every document with a rate above 0
+    stays at least once.
     """
     model = mixing.fit_domains(docs, labelled_domains(read(spark, folder, "labels")))
     rated = mixing.mix_to_targets(docs, model, MIX)
-    times = F.floor(F.col("rate") + 0.5).cast("int")
+    times = F.when(F.col("domain") == "toxic", 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("rate") + 0.5).cast("int")))
     return rated.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
 
 
