@@ -15,9 +15,13 @@ TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
 def tokens(text: Column) -> Column:
-    """Lower-cased tokens of a text column, empty pieces removed."""
-    parts = F.split(F.lower(text), TOKEN_SPLIT)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    """Lower-cased tokens of a text column, empty pieces removed.
+
+    Lower-casing comes last: it writes some letters with a combining mark,
+    which would split the token.
+    """
+    parts = F.filter(F.split(text, TOKEN_SPLIT), lambda t: t != F.lit(""))
+    return F.transform(parts, F.lower)
 
 
 def normalise_terms(terms: Sequence[str]) -> list[str]:

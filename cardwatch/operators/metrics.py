@@ -183,8 +183,8 @@ def values_at_steps(samples: DataFrame, metrics: Sequence[str], lookback_ms: int
 
 def increase_at_steps(samples: DataFrame, metric: str, lookback_ms: int = LOOKBACK_MS,
                       step_ms: int = SCRAPE_STEP_MS) -> DataFrame:
-    """Per series and step t: summed counter deltas of samples in ``(t - lookback, t]``."""
-    d = counter_deltas(samples, [metric]).withColumn("_ms", _ms(F.col("ts")))
+    """Per series and step t: summed counter deltas of samples in ``(t - lookback, t]``; NaN counts as absent."""
+    d = counter_deltas(samples.filter(~F.isnan("value")), [metric]).withColumn("_ms", _ms(F.col("ts")))
     at = d.withColumn("t", F.explode(_covered_steps(F.col("_ms"), lookback_ms, step_ms)))
     return at.groupBy(*SERIES, "t").agg(F.sum("delta").alias("v"))
 

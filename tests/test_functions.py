@@ -79,3 +79,4 @@ def test_tokens_match_case_insensitively_without_accent_folding(spark):
     got = one(spark, lambda c: matched_terms(c, ["ralvo", "IŁHDRI", "lodz"]), "  RALVO-Iłhdri Łódź ")
     assert got == ["iłhdri", "ralvo"]
     assert one(spark, lambda c: matched_terms(c, ["ilhdri"]), "Iłhdri") == []
+    assert one(spark, lambda c: matched_terms(c, ["İstanbul"]), "Old İstanbul") == ["İstanbul".lower()]

@@ -49,6 +49,12 @@ def test_short_episode_does_not_fire(spark):
     assert metrics.sustained_alerts(samples(spark, rows)).filter("alert = 'ServiceDown'").count() == 0
 
 
+def test_a_missing_counter_value_raises_no_alert(spark):
+    metric = "flink_jobmanager_job_numberOfFailedCheckpoints"
+    rows = [(metric, "jobmanager", "h:1", s, float("nan") if s == 150 else 2) for s in range(0, 900, 15)]
+    assert metrics.sustained_alerts(samples(spark, rows)).count() == 0
+
+
 def test_heap_ratio_needs_both_metrics(spark):
     u, x = "flink_taskmanager_Status_JVM_Memory_Heap_Used", "flink_taskmanager_Status_JVM_Memory_Heap_Max"
     rows = [(u, "taskmanager", "h:1", 0, 50), (x, "taskmanager", "h:1", 1, 100), (u, "taskmanager", "h:1", 16, 10),

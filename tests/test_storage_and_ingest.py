@@ -89,7 +89,8 @@ def test_malformed_records_are_rejected(spark):
     # Made-up topic records: broken JSON, wrong kinds, and one good record with an unknown field.
     values = ['{oops', '', 'null', '[1, 2]', '"12"', None, '{"amount": "12.50"}', '{"card_number": 4111}',
               '{"event_time": 1.5}', '  {"transaction_id": "a", "amount": 12.5, "extra": {"x": [1]}}\n',
-              '{"transaction_id": "b", "country": null, "city": "S\\u00e3o"}']
+              '{"transaction_id": "b", "country": null, "city": "S\\u00e3o"}',
+              '{"transaction_id": "c"} trailing', '{"transaction_id": "d"} {}', '{"transaction_id": "e"},"end"']
     rows = [("t", 0, i, None, v, dt.datetime(2026, 2, 1, tzinfo=UTC)) for i, v in enumerate(values)]
     parsed = messages.parse_transactions(spark.createDataFrame(rows, TXN_MESSAGES))
     got = {r["kafka_offset"]: r for r in parsed.collect()}
