@@ -53,6 +53,8 @@ class DomainModel:
     bias: np.ndarray
 
     def posteriors(self, texts: list[str | None]) -> np.ndarray:
+        if not self.domains or not texts:
+            return np.zeros((len(texts), len(self.domains)))
         scores = np.stack([self.weights[feature_ids(t)].sum(axis=0) for t in texts]) + self.bias
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
@@ -60,7 +62,7 @@ class DomainModel:
 
 def fit_domains(
     documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", domain: str = "domain",
-    texts_per_domain: int = 1500, least_texts: int = 5, rounds: int = 150, decay: float = 1e-3,
+    texts_per_domain: int = 1500, least_texts: int = 10, rounds: int = 200, sparsity: float = 5e-4,
 ) -> DomainModel:
     """Learn domains from ``labels`` (key, domain) and the texts of the documents they name.
 
@@ -93,27 +95,43 @@ def fit_domains(
         return DomainModel([], np.zeros((WORDS + 3 * STEPS, 0)), np.zeros(0))
     ids = [np.frombuffer(bytes(r.ids), "<u4").astype(np.int64) for r in rows]
     truth = np.eye(len(domains))[[domains.index(r.domain) for r in rows]]
-    return DomainModel(domains, *softmax(ids, truth, least_texts, rounds, decay))
+    weights, bias = softmax(ids, truth, least_texts, rounds, sparsity)
+    # The sample holds more of rare domains than the labels do.
+    shares = np.array([counts[d] for d in domains]) / sum(counts[d] for d in domains)
+    return DomainModel(domains, weights, bias + np.log(shares / truth.mean(axis=0)))
 
 
-def softmax(ids: list[np.ndarray], truth: np.ndarray, least: int, rounds: int, decay: float):
-    """Weights and bias of a softmax regression on sets of features, by gradient ascent with steps of their own."""
-    size = WORDS + 3 * STEPS
+def softmax(
+    ids: list[np.ndarray], truth: np.ndarray, least: int, rounds: int, sparsity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias of a softmax regression on sets of features, most weights 0.
+
+    Proximal gradient descent with momentum. The step follows from the largest
+    singular value of the table of features, found by power iteration.
+    """
+    size, count, domains = WORDS + 3 * STEPS, len(ids), range(truth.shape[1])
     common = np.bincount(np.concatenate(ids), minlength=size) >= least
     ids = [i[common[i]] for i in ids]
-    flat, starts = np.concatenate(ids), np.cumsum([0, *map(len, ids)])[:-1]
-    row = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
-    weights, bias = np.zeros((size, truth.shape[1])), np.log(truth.mean(axis=0))
-    squares = np.full_like(weights, 1e-8)
-    filled = np.array([len(i) > 0 for i in ids])
+    flat, row = np.concatenate(ids), np.repeat(np.arange(count), [len(i) for i in ids])
+    direction, largest = np.ones(size), 1.0
+    for _ in range(12):
+        direction = np.bincount(flat, np.bincount(row, direction[flat], count)[row], size)
+        largest = max(1.0, float(np.linalg.norm(direction)))
+        direction = direction / largest
+    step = 2 * count / largest
+    weights = ahead = np.zeros((size, truth.shape[1]))
+    bias, momentum = np.log(truth.mean(axis=0)), 1.0
     for _ in range(rounds):
-        scores = np.tile(bias, (len(ids), 1))
-        scores[filled] += np.add.reduceat(weights[flat], starts[filled])
+        scores = np.stack([np.bincount(row, ahead[flat, d], count) for d in domains], axis=1) + bias
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error = truth - odds / odds.sum(axis=1, keepdims=True)
-        slope = np.stack([np.bincount(flat, e[row], size) for e in error.T], axis=1) / len(ids) - decay * weights
-        squares += slope**2
-        weights += 0.1 * slope / np.sqrt(squares)
+        error = odds / odds.sum(axis=1, keepdims=True) - truth
+        slope = np.stack([np.bincount(flat, error[row, d], size) for d in domains], axis=1) / count
+        moved = ahead - step * slope
+        moved = np.sign(moved) * np.maximum(0, np.abs(moved) - step * sparsity)
+        following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        ahead = moved + (momentum - 1) / following * (moved - weights)
+        weights, momentum = moved, following
+        bias = bias - 0.5 * error.mean(axis=0)
     return weights, bias
 
 
@@ -124,7 +142,7 @@ def domain_posteriors(documents: DataFrame, model: DomainModel, text: str = "tex
     @F.pandas_udf("struct<tokens: bigint, posteriors: array<double>>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = shared.value.posteriors(list(texts)) if len(texts) else np.zeros((0, 0))
+            found = shared.value.posteriors(list(texts))
             yield pd.DataFrame({"tokens": [len((t or "").split()) for t in texts], "posteriors": list(found)})
 
     kept = documents.drop("tokens", "posteriors")
