@@ -73,9 +73,9 @@ def fit_languages(
     """Learn from ``labelled``; rows with a null text or language are left out.
 
     About ``texts_per_language`` texts of each language are used, chosen by a
-    hash of the text; a language with fewer gives all. This bounds what one
-    task clusters and what reaches the driver: ``centroids_per_language``
-    vectors per language. The least accepted cosine of a centroid is
+    hash of the text, each once; a language with fewer gives all. This bounds
+    what one task clusters and what reaches the driver:
+    ``centroids_per_language`` vectors per language. The least accepted cosine of a centroid is
     ``margin`` times the smallest of its language's texts.
     """
     spark = labelled.sparkSession
@@ -87,8 +87,8 @@ def fit_languages(
         [(k, min(1.0, texts_per_language / n)) for k, n in counts.items()], "lang string, share double"
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = staged(rows.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select("lang", "text"),
-                    "language-sample")
+    drawn = rows.join(F.broadcast(shares), "lang").filter(draw < F.col("share"))
+    sample = staged(drawn.select("lang", "text").distinct(), "language-sample")
 
     def frequencies(group: pd.DataFrame) -> pd.DataFrame:
         present = sum((ngram_counts(t, buckets) > 0).astype(np.int64) for t in group["text"])
