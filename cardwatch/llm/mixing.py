@@ -86,9 +86,11 @@ def fit_domains(
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = [feature_ids(t).astype("<u4").tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"domain": batch["domain"], "ids": ids})
+            yield pd.DataFrame({"key": batch["key"].astype(str), "domain": batch["domain"], "ids": ids})
 
-    rows = texts.join(drawn, "key").mapInPandas(describe, "domain string, ids binary").collect()
+    # Bounded by ``texts_per_domain``; repeated rows of a document count once.
+    found = texts.join(F.broadcast(drawn), "key").mapInPandas(describe, "key string, domain string, ids binary")
+    rows = found.distinct().collect()
     rows.sort(key=lambda r: (r.domain, bytes(r.ids)))
     domains = sorted({r.domain for r in rows})
     if not domains:
