@@ -157,3 +157,20 @@ def test_every_record_is_accounted_for(spark, sf001):
     assert enriched.count() + blocked.count() + rejected.count() == records.count()
     stored = storage.prepare_transactions(enrich(read_table(spark, sf001, "card_txns"), lookups(spark, sf001)))
     assert all(r["values_with_pan"] == 0 for r in storage.pan_scan(stored).collect())
+
+
+def test_numbers_and_repeated_members_of_messages(spark):
+    texts = [
+        '{"transaction_id": "a", "event_time": 9007199254740993}',
+        '{"transaction_id": "a", "transaction_id": "b", "event_time": 5.0}',
+        '{"transaction_id": 1e10, "event_time": "9007199254740993"}',
+        '{"transaction_id": 1.5e-3, "event_time": 1.5}',
+    ]
+    rows = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)],
+                                 "kafka_partition int, kafka_offset long, msg_value string")
+    parsed = messages.parse_transactions(rows).orderBy("kafka_offset").collect()
+    assert [(r.accepted, r.transaction_id, r.event_time) for r in parsed] == [
+        (True, "a", 9007199254740993), (True, "b", 5), (False, None, None), (False, None, None)]
+    conformed = messages.conform_fields(rows, {"event_time": "long"}, ["transaction_id"]).orderBy("kafka_offset").collect()
+    assert [(r.transaction_id, r.event_time) for r in conformed] == [
+        ("a", 9007199254740993), ("b", 5), ("10000000000", 9007199254740993), ("0.0015", None)]
