@@ -47,18 +47,20 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/cardwatch/{purpose}/{uuid.uuid4().hex}"
 
 
+STATE_PARTITIONS = "spark.cardwatch.statePartitions"
+
+
 @contextmanager
-def shuffle_partitions_at_most(spark: SparkSession, n: int):
-    """Temporarily cap ``spark.sql.shuffle.partitions`` at ``n``.
+def state_partitions(spark: SparkSession):
+    """Start streaming queries with the state partitions that ``STATE_PARTITIONS`` sets.
 
-    A streaming query fixes its state-store partition count at its first
-    start; sizing it to the cluster's cores keeps small micro-batches from
-    scheduling hundreds of near-empty stateful tasks.
+    A streaming query keeps the partition count of its first start for the
+    life of its checkpoint, so it is a setting of its own beside
+    ``spark.sql.shuffle.partitions``. Unset, it is the cluster's core count.
     """
     key = "spark.sql.shuffle.partitions"
     old = spark.conf.get(key)
-    if int(old) > n:
-        spark.conf.set(key, str(n))
+    spark.conf.set(key, spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
     try:
         yield
     finally:
