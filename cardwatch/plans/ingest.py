@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import detect
 from cardwatch.operators.enrich import detector_input, enrich
-from cardwatch.plans.common import enriched_transactions, lookups
+from cardwatch.plans.common import enriched_transactions, lookups, write_detection, write_enriched, written
 from cardwatch.session import run_folder, use_utc
 from cardwatch.sources import messages
 from cardwatch.sources.dimensions import current_blocklist as build_blocklist
@@ -25,14 +25,25 @@ def parsed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_transaction_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw topic record, decoded into a transaction or flagged as rejected."""
-    return parsed_messages(spark, root).select(*PARSED_VIEW)
+    """Write decoded transactions, and rejected records with their raw text; return both."""
+    return write_parsed(parsed_messages(spark, root)).select(*PARSED_VIEW)
+
+
+def write_parsed(parsed: DataFrame) -> DataFrame:
+    """Write accepted records (``accepted=true``) and quarantined ones (``accepted=false``) in one pass.
+
+    Only quarantined records keep their raw text.
+    """
+    path = run_folder(parsed.sparkSession, "messages")
+    kept = parsed.withColumn("msg_value", F.when(~F.col("accepted"), F.col("msg_value")))
+    kept.write.partitionBy("accepted").parquet(path)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def alerts_from_raw_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Decode, screen, enrich and detect, end to end from raw topic records."""
-    accepted, _ = messages.split_parsed(parsed_messages(spark, root))
-    return detect.all_alerts(detector_input(enrich(accepted, lookups(spark, root))))
+    """Decode, screen, enrich and detect, end to end from raw topic records; every step's output is written."""
+    accepted, _ = messages.split_parsed(write_parsed(parsed_messages(spark, root)))
+    return write_detection(write_enriched(enrich(accepted, lookups(spark, root))))
 
 
 def conform_message_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -77,8 +88,8 @@ def read_tagged_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serialize_alert_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed alert as a keyless JSON message."""
+    """Write every landed alert as a keyless JSON message, and return the messages."""
     use_utc(spark)
-    return messages.serialize_messages(read_table(spark, root, "alert_feed"))
+    return written(messages.serialize_messages(read_table(spark, root, "alert_feed")), "alert-messages")
 
 

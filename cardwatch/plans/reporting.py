@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import investigate, quality, reports, search
 from cardwatch.operators.detect import all_alerts
 from cardwatch.operators.enrich import detector_input
-from cardwatch.plans.common import enriched_transactions, lookups
+from cardwatch.plans.common import enriched_transactions, lookups, write_enriched, written
 from cardwatch.plans.storage import stored_alerts, stored_transactions
 from cardwatch.session import use_utc
 from cardwatch.sources.tables import read_table
@@ -117,7 +117,7 @@ def merchant_risk_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_fraud_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per day: transactions, blocked, high risk, value and alerts by type."""
-    enriched = enriched_transactions(spark, root)
+    enriched = write_enriched(enriched_transactions(spark, root))
     return reports.daily_fraud_summary(enriched, all_alerts(detector_input(enriched)))
 
 
@@ -142,9 +142,9 @@ def city_text_search(spark: SparkSession, root: str, terms=("ralvo", "IŁHDRI"))
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Each transaction once, as first received, with its number of copies."""
+    """Write each transaction once, as first received, with its number of copies."""
     use_utc(spark)
-    d = quality.dedupe_transactions(read_table(spark, root, "card_txns"))
+    d = written(quality.dedupe_transactions(read_table(spark, root, "card_txns")), "deduplicated")
     return d.select("transaction_id", "card_number", "amount", "event_time", "received_at", "copies")
 
 
@@ -155,9 +155,11 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of the defects in the received transactions."""
+    """Counts of the defects in the received transactions; rows without card or country go to quarantine."""
     use_utc(spark)
-    return quality.ingest_quality_report(read_table(spark, root, "card_txns"), read_table(spark, root, "merchant_registry"))
+    txns = read_table(spark, root, "card_txns")
+    written(txns.filter("card_number IS NULL OR country IS NULL"), "quarantine")
+    return quality.ingest_quality_report(txns, read_table(spark, root, "merchant_registry"))
 
 
 def velocity_alert_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -167,12 +169,12 @@ def velocity_alert_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_transactions_all_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every alert of every rule linked to the transactions behind it."""
-    return investigate.alert_transactions(detector_input(enriched_transactions(spark, root)))
+    return investigate.alert_transactions(detector_input(write_enriched(enriched_transactions(spark, root))))
 
 
 def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
     """What each rule catches against the producer's fraud labels."""
-    return investigate.rule_backtest(detector_input(enriched_transactions(spark, root)))
+    return investigate.rule_backtest(detector_input(write_enriched(enriched_transactions(spark, root))))
 
 
 def velocity_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
