@@ -22,7 +22,6 @@ from cardwatch.functions.scoring import (
     risk_level,
     risk_score,
 )
-from cardwatch.operators.joins import MAX_BROADCAST_ROWS
 from cardwatch.sources.dimensions import current_blocklist, current_merchants
 
 BLOCK_DECISION = "INSTANT_DECLINE"
@@ -49,19 +48,15 @@ ENRICHED_VIEW = [
 class Lookups:
     """The three lookup tables, one row per key.
 
-    ``blocklist_rows`` and ``merchant_rows``, when known, bound the rows of
-    the lookups and decide whether each is broadcast. When they are
-    ``None`` the planner decides from the table size estimate (a lookup is
-    built by aggregating its change log, so it is never larger than the log
-    file), broadcasting below ``spark.sql.autoBroadcastJoinThreshold`` and
+    The planner decides from its size estimate whether a lookup is broadcast
+    (it is built by aggregating its change log, so it is never larger than
+    the log file): broadcasting below ``spark.sql.autoBroadcastJoinThreshold`` and
     shuffling above it; adaptive execution re-checks the real size.
     """
 
     blocklist: DataFrame   # card_number, reason, severity, ...
     merchants: DataFrame   # merchant_id, risk_score, fraud_rate, verified, ...
     countries: DataFrame   # country, tier, risk_multiplier, region
-    blocklist_rows: int | None = None
-    merchant_rows: int | None = None
 
     @classmethod
     def from_logs(cls, blocklist_reports: DataFrame, merchant_registry: DataFrame,
@@ -71,16 +66,7 @@ class Lookups:
                    country_risk.select("country", "tier", "risk_multiplier", "region"))
 
 
-def _lookup_side(df: DataFrame, rows_bound: int | None, max_rows: int) -> DataFrame:
-    """The lookup side of a join: broadcast when its known row bound allows,
-    otherwise left to the planner's size-based choice."""
-    if rows_bound is None:
-        return df
-    return F.broadcast(df) if rows_bound <= max_rows else df
-
-
-def blocklist_check(txns: DataFrame, blocklist: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                    rows_bound: int | None = None) -> DataFrame:
+def blocklist_check(txns: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Mark rows whose card number equals a listed card exactly.
 
     Adds ``blocked`` and, for hits, ``block_reason`` / ``block_severity``
@@ -92,8 +78,7 @@ def blocklist_check(txns: DataFrame, blocklist: DataFrame, max_broadcast_rows: i
         F.col("severity").alias("_bl_severity"),
         F.lit(True).alias("_bl_hit"),
     )
-    joined = txns.join(_lookup_side(listed, rows_bound, max_broadcast_rows),
-                       F.col("card_number") == F.col("_bl_card"), "left")
+    joined = txns.join(listed, F.col("card_number") == F.col("_bl_card"), "left")
     hit = F.coalesce(F.col("_bl_hit"), F.lit(False))
     return (joined
             .withColumn("blocked", hit)
@@ -102,8 +87,7 @@ def blocklist_check(txns: DataFrame, blocklist: DataFrame, max_broadcast_rows: i
             .drop("_bl_card", "_bl_reason", "_bl_severity", "_bl_hit"))
 
 
-def merchant_lookup(txns: DataFrame, merchants: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                    rows_bound: int | None = None) -> DataFrame:
+def merchant_lookup(txns: DataFrame, merchants: DataFrame) -> DataFrame:
     """Left lookup on merchant id; adds ``_m_found``, ``_m_rate``, ``_m_score``, ``_m_verified``."""
     reg = merchants.select(
         F.col("merchant_id").alias("_m_id"),
@@ -112,7 +96,7 @@ def merchant_lookup(txns: DataFrame, merchants: DataFrame, max_broadcast_rows: i
         F.col("verified").alias("_m_verified"),
         F.lit(True).alias("_m_found"),
     )
-    return (txns.join(_lookup_side(reg, rows_bound, max_broadcast_rows), F.col("merchant_id") == F.col("_m_id"), "left")
+    return (txns.join(reg, F.col("merchant_id") == F.col("_m_id"), "left")
             .withColumn("_m_found", F.coalesce("_m_found", F.lit(False)))
             .drop("_m_id"))
 
@@ -170,14 +154,14 @@ def _with_score(looked_up: DataFrame) -> DataFrame:
     return looked_up.withColumn("_score", score)
 
 
-def enrich(txns: DataFrame, lookups: Lookups, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def enrich(txns: DataFrame, lookups: Lookups) -> DataFrame:
     """All raw columns of ``txns`` plus the enrichment columns.
 
     Works on batch and streaming inputs alike (lookups are static).
     """
     raw_cols = txns.columns
-    screened = blocklist_check(txns, lookups.blocklist, max_broadcast_rows, lookups.blocklist_rows)
-    merchants = merchant_lookup(screened, lookups.merchants, max_broadcast_rows, lookups.merchant_rows)
+    screened = blocklist_check(txns, lookups.blocklist)
+    merchants = merchant_lookup(screened, lookups.merchants)
     looked_up = _with_score(country_lookup(merchants, lookups.countries))
     fields = _score_fields(F.col("blocked"))
     return looked_up.select(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import bucket_start, parse_iso, utc_date
-from cardwatch.operators.joins import sized_broadcast
 
 CARD_16_DIGITS = r"^[0-9]{16}$"
 
@@ -65,7 +64,7 @@ def ingest_quality_report(txns: DataFrame, registry: DataFrame) -> DataFrame:
         ("unregistered_merchant", c("merchant_id").isNotNull() & c("_reg").isNull()),
     ]
     known = registry.select(F.col("merchant_id").alias("_mid")).distinct().withColumn("_reg", F.lit(True))
-    flagged = txns.join(sized_broadcast(known), txns["merchant_id"] == known["_mid"], "left")
+    flagged = txns.join(known, txns["merchant_id"] == known["_mid"], "left")
     counts = flagged.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks])
     repeated = (txns.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("repeated_id")))
@@ -74,5 +73,3 @@ def ingest_quality_report(txns: DataFrame, registry: DataFrame) -> DataFrame:
     per_check = counts.select(F.expr(stack).alias("check", "rows"))
     repeated_row = repeated.select(F.lit("repeated_id").alias("check"), F.col("repeated_id").alias("rows"))
     return per_check.unionByName(repeated_row).select("check", F.col("rows").cast("long"))
-
-
