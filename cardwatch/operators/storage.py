@@ -1,10 +1,10 @@
 """Storage: preparing records for the stored tables, per-day Parquet tables,
 alert upserts, time-range reads, retention tiers and compaction.
 
-Tables are plain Parquet folders partitioned by ``date`` (and ``kind`` for
-transactions). Writes replace whole partitions (dynamic partition overwrite),
-so writing the same input twice leaves a table unchanged. Reads that filter
-on ``date`` only open the matching partitions.
+Tables are partitioned by ``date`` (and ``kind`` for transactions). Writes
+replace whole partitions in one step (see ``sources.partitions``), so writing
+the same input twice leaves a table unchanged, and a crash loses no stored
+row. Reads that filter on ``date`` only open the matching partitions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +20,7 @@ from cardwatch.functions.cards import holds_pan, mask_card_bin
 from cardwatch.functions.geo import geo_point
 from cardwatch.functions.scoring import amount_bucket, is_international
 from cardwatch.functions.times import parse_iso, utc_date, utc_date_of_millis, utc_hour
+from cardwatch.sources.partitions import drop_partitions, read_partitions, replace_partitions
 
 STORED_TRANSACTION = T.StructType([
     T.StructField("transaction_id", T.StringType()),
@@ -122,8 +122,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     written by few tasks into few files; adaptive execution splits a partition
     that is too large (a busy day) and merges small ones.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    replace_partitions(df.hint("rebalance", *partition_by), path, partition_by)
 
 
 def write_daily(df: DataFrame, path: str, by_kind: bool = True) -> None:
@@ -131,39 +130,20 @@ def write_daily(df: DataFrame, path: str, by_kind: bool = True) -> None:
     write_partitioned(df, path, ["kind", "date"] if by_kind else ["date"])
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def upsert_by_date(spark: SparkSession, path: str, incoming: DataFrame, key: str, date_col: str = "date") -> DataFrame:
+def upsert_by_date(spark: SparkSession, path: str, incoming: DataFrame, key: str, date_col: str = "date",
+                   keep_stored: bool = False) -> DataFrame:
     """Upsert ``incoming`` into the date-partitioned table at ``path`` by ``key``.
 
     Only the dates present in ``incoming`` are read and rewritten. Within the
-    batch one row per key is kept; a stored row with the same key is
-    replaced (the last write wins). The merged dates are checkpointed to the
-    shared checkpoint folder before the partitions are replaced, so the
-    rewrite never reads the files it overwrites. Use a single writer.
+    batch one row per key is kept; a stored row with the same key is replaced
+    (the last write wins), or stays as it is with ``keep_stored``. A key must
+    always have the same date. Use a single writer.
     """
     batch = one_per_key(incoming, key)
-    if table_exists(spark, path):
-        stored = spark.read.schema(batch.schema).parquet(path)
-        dates = batch.select(date_col).distinct()
-        touched = stored.join(F.broadcast(dates), date_col, "left_semi")
-        kept = touched.join(batch.select(key), key, "left_anti")
-        merged = kept.unionByName(batch).checkpoint(eager=True)
-    else:
-        merged = batch
+    dates = batch.select(date_col).distinct()
+    stored = read_partitions(spark, path, batch.schema).join(F.broadcast(dates), date_col, "left_semi")
+    first, second = (stored, batch) if keep_stored else (batch, stored)
+    merged = first.unionByName(second.join(first.select(key), key, "left_anti"))
     write_partitioned(merged, path, [date_col])
     return batch
 
@@ -177,7 +157,7 @@ def read_time_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.
     """
     first_day = start.astimezone(dt.timezone.utc).date()
     last_day = (end.astimezone(dt.timezone.utc) - dt.timedelta(microseconds=1)).date()
-    table = read_stored(spark, path, STORED_TRANSACTION)
+    table = read_partitions(spark, path, STORED_TRANSACTION)
     return table.filter(
         F.col("kind").isin(*kinds)
         & F.col("date").between(F.lit(first_day), F.lit(last_day))
@@ -202,23 +182,22 @@ def without_expired(stored: DataFrame, tiers: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keep), ["kind", "date"], "left_semi")
 
 
+def drop_expired(spark: SparkSession, path: str, tiers: DataFrame) -> None:
+    """Take the expired partitions of :func:`retention_tiers` out of the table at ``path``; undated rows stay."""
+    expired = tiers.filter((F.col("tier") == "expired") & F.col("date").isNotNull()).select("kind", F.col("date").cast("string")).collect()
+    drop_partitions(spark, path, [f"kind={r['kind']}/date={r['date']}" for r in expired])
+
+
 def compact_partitions(spark: SparkSession, path: str, partitions: DataFrame, files_per_partition: int = 1) -> None:
     """Rewrite the listed (kind, date) partitions of ``path`` into few files.
 
-    The rows are first checkpointed to the shared checkpoint folder, then
-    each partition is replaced whole at job commit, so the rows of a
-    partition never change and a failed rewrite leaves the old files.
+    The new files are complete before the table switches to them, so readers
+    see every row of a partition at any time.
     """
-    table = read_stored(spark, path, STORED_TRANSACTION)
+    table = read_partitions(spark, path, STORED_TRANSACTION)
     chosen = table.join(F.broadcast(partitions.select("kind", "date").distinct()), ["kind", "date"], "left_semi")
-    staged = chosen.checkpoint(eager=True)
-    if files_per_partition > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in STORED_TRANSACTION_COLUMNS if c not in ("location",)]),
-                      F.lit(files_per_partition))
-        staged = staged.repartition("kind", "date", salt)
-    else:
-        staged = staged.repartition("kind", "date")
-    write_partitioned(staged.select(*[f.name for f in STORED_TRANSACTION.fields]), path, ["kind", "date"])
+    salt = F.pmod(F.xxhash64("transaction_id", "event_time"), F.lit(files_per_partition))
+    replace_partitions(chosen.repartition("kind", "date", salt), path, ["kind", "date"])
 
 
 def pan_scan(stored: DataFrame, columns: Sequence[str] = STRING_COLUMNS) -> DataFrame:
@@ -234,11 +213,11 @@ class UnmaskedCardError(RuntimeError):
 
 
 def assert_masked(scan: DataFrame) -> DataFrame:
-    """Fail when any column of a :func:`pan_scan` result counts a full card number."""
-    bad = scan.filter(F.col("values_with_pan") > 0).collect()
-    if bad:
+    """A :func:`pan_scan` result, computed once; fails when any column counts a full card number."""
+    rows = scan.collect()
+    if bad := [r for r in rows if r["values_with_pan"]]:
         raise UnmaskedCardError(", ".join(f"{r['column']}={r['values_with_pan']}" for r in bad))
-    return scan
+    return scan.sparkSession.createDataFrame(rows, scan.schema)
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -1,8 +1,9 @@
 """Storage jobs: the stored transaction, alert and aggregate tables, and
 their maintenance (time-range reads, retention tiers, compaction, audit).
 
-Jobs that write take their output folder from the shared checkpoint root of
-the session (``spark.checkpoint.dir``), one new folder per run.
+Maintenance jobs work on the stored table whose folder they are given. Without
+one, and in jobs that write, a new table is built below the session's shared
+root (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import detect, storage
 from cardwatch.operators.enrich import detector_input
-from cardwatch.plans.common import enriched_transactions
+from cardwatch.plans.common import enriched_transactions, written
 from cardwatch.session import run_folder, use_utc
+from cardwatch.sources.partitions import read_partitions
 from cardwatch.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -34,15 +36,18 @@ def stored_alerts(spark: SparkSession, root: str) -> DataFrame:
     return storage.one_per_key(storage.open_alerts(read_table(spark, root, "alert_feed")), "doc_id")
 
 
-def write_transactions(spark: SparkSession, root: str, path: str) -> None:
-    storage.write_daily(stored_transactions(spark, root), path)
+def transaction_table(spark: SparkSession, root: str, table: str | None = None) -> str:
+    """``table``, or the folder of a new stored transaction table."""
+    if table is None:
+        table = run_folder(spark, "transactions")
+        storage.write_daily(stored_transactions(spark, root), table)
+    return table
 
 
 def store_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored transaction table (one partition per kind and day) and read it back."""
-    path = run_folder(spark, "transactions")
-    write_transactions(spark, root, path)
-    return storage.read_stored(spark, path, storage.STORED_TRANSACTION).select(*storage.STORED_TRANSACTION_COLUMNS)
+    stored = read_partitions(spark, transaction_table(spark, root), storage.STORED_TRANSACTION)
+    return stored.select(*storage.STORED_TRANSACTION_COLUMNS)
 
 
 def store_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +56,7 @@ def store_alerts(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "alerts")
     incoming = storage.open_alerts(read_table(spark, root, "alert_feed"))
     storage.upsert_by_date(spark, path, incoming, "doc_id")
-    return spark.read.schema(incoming.schema).parquet(path).select(*ALERT_VIEW)
+    return read_partitions(spark, path, incoming.schema).select(*ALERT_VIEW)
 
 
 def country_aggregates(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +68,7 @@ def store_country_aggregates(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "aggregates")
     stats = country_aggregates(spark, root)
     storage.write_daily(stats, path, by_kind=False)
-    return spark.read.schema(stats.schema).parquet(path).select(*detect.COUNTRY_STATS_COLUMNS, "date")
+    return read_partitions(spark, path, stats.schema).select(*detect.COUNTRY_STATS_COLUMNS, "date")
 
 
 def daily_table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -77,33 +82,31 @@ def daily_table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def read_time_range(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2026, 2, 10, tzinfo=UTC),
                     end: dt.datetime = dt.datetime(2026, 2, 12, tzinfo=UTC),
-                    kinds: tuple[str, ...] = ("enriched", "blocked")) -> DataFrame:
+                    kinds: tuple[str, ...] = ("enriched", "blocked"), table: str | None = None) -> DataFrame:
     """Stored transactions of ``kinds`` in ``[start, end)``, reading only the dates in range."""
-    path = run_folder(spark, "transactions")
-    write_transactions(spark, root, path)
-    rows = storage.read_time_range(spark, path, start, end, kinds)
+    rows = storage.read_time_range(spark, transaction_table(spark, root, table), start, end, kinds)
     return rows.select("transaction_id", "kind", "card_number", "event_ts", "date", "amount", "risk_level")
 
 
-def retention_tiers(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 3, 8)) -> DataFrame:
-    """Each stored kind and day classed as hot, warm or expired."""
-    path = run_folder(spark, "transactions")
-    write_transactions(spark, root, path)
-    return storage.retention_tiers(storage.read_stored(spark, path, storage.STORED_TRANSACTION), as_of)
+def retention_tiers(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 3, 8),
+                    table: str | None = None) -> DataFrame:
+    """Class each stored kind and day as hot, warm or expired, and drop the expired ones from the table."""
+    path = transaction_table(spark, root, table)
+    tiers = written(storage.retention_tiers(read_partitions(spark, path, storage.STORED_TRANSACTION), as_of), "tiers")
+    storage.drop_expired(spark, path, tiers)
+    return tiers
 
 
-def compact_warm_days(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 3, 8)) -> DataFrame:
+def compact_warm_days(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 3, 8),
+                      table: str | None = None) -> DataFrame:
     """Rewrite the warm days of the stored table into one file per kind and day."""
-    path = run_folder(spark, "transactions")
-    write_transactions(spark, root, path)
-    before = storage.retention_tiers(storage.read_stored(spark, path, storage.STORED_TRANSACTION), as_of)
-    before = before.checkpoint(eager=True)
-    warm = before.filter(F.col("tier") == "warm").select("kind", "date")
-    storage.compact_partitions(spark, path, warm)
-    after = (storage.read_stored(spark, path, storage.STORED_TRANSACTION).groupBy("kind", "date")
+    path = transaction_table(spark, root, table)
+    before = written(storage.retention_tiers(read_partitions(spark, path, storage.STORED_TRANSACTION), as_of), "tiers")
+    storage.compact_partitions(spark, path, before.filter(F.col("tier") == "warm"))
+    after = (read_partitions(spark, path, storage.STORED_TRANSACTION).groupBy("kind", "date")
              .agg(F.count(F.lit(1)).alias("rows_after")))
-    return before.join(after, ["kind", "date"], "full_outer").select(
-        "kind", "date", F.coalesce("rows", F.lit(0)).cast("long").alias("rows_before"),
+    return before.withColumnRenamed("rows", "rows_before").join(after, ["kind", "date"], "full_outer").select(
+        "kind", "date", F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
         F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
         F.coalesce(F.col("tier") == "warm", F.lit(False)).alias("compacted"))
 

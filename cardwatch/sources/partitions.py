@@ -1,0 +1,68 @@
+"""Parquet tables whose partitions are replaced in one step.
+
+Every write puts its partitions into a new folder below ``data``. One row for
+each partition is then added to ``switches``, in a single file, and names the
+folder that holds the partition from then on. A crash before that file is in
+place leaves the table as it was, and a reader keeps the files it started with.
+Files that no longer belong to the table stay until its owner removes them.
+Use one writer a table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SWITCHES = "partition string, write string, step long"
+
+
+def latest_switches(spark: SparkSession, path: str) -> list[Row]:
+    """The last switch of each partition that the table at ``path`` has had; none if there is no table."""
+    try:
+        switches = spark.read.schema(SWITCHES).parquet(f"{path}/switches")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return switches.groupBy("partition").agg(F.max_by("write", "step").alias("write"), F.max("step").alias("step")).collect()
+
+
+def switch(spark: SparkSession, path: str, writes: Mapping[str, str | None]) -> None:
+    """Let each partition (``kind=a/date=2026-02-01``) be held by a write from now on, or by none."""
+    if writes:
+        step = max((s["step"] for s in latest_switches(spark, path)), default=0) + 1
+        rows = [(partition, write, step) for partition, write in writes.items()]
+        spark.createDataFrame(rows, SWITCHES).coalesce(1).write.mode("append").parquet(f"{path}/switches")
+
+
+def write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> dict[str, str]:
+    """Write ``df`` beside the table's present files; return what to :func:`switch` to."""
+    write = f"write={uuid.uuid4()}"
+    folder = f"{path}/data/{write}"
+    df.write.partitionBy(*partition_by).parquet(folder)
+    files = df.sparkSession.read.schema(df.schema).parquet(folder).inputFiles()
+    return {file.split(f"{write}/", 1)[1].rsplit("/", 1)[0]: write for file in files}
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows of; others stay. ``df`` may read the table itself."""
+    switch(df.sparkSession, path, write_files(df, path, partition_by))
+
+
+def drop_partitions(spark: SparkSession, path: str, partitions: Iterable[str]) -> None:
+    """Take partitions out of the table."""
+    switch(spark, path, dict.fromkeys(partitions))
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table as it is now, empty if it has no partitions; filters on partition columns prune files."""
+    folders = [f"{path}/data/{s['write']}/{s['partition']}" for s in latest_switches(spark, path) if s["write"]]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+    return table.select(*schema.fieldNames())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import storage
 from cardwatch.operators.enrich import Lookups, enrich
 from cardwatch.sources import messages
+from cardwatch.sources.partitions import read_partitions, write_files
 from cardwatch.sources.schemas import TXN_MESSAGES
 from cardwatch.sources.tables import read_table
 from plans_util import plan_text
@@ -31,10 +32,10 @@ def test_store_round_trip_and_rewrite_changes_nothing(spark, scratch):
     path = os.path.join(scratch, "tx")
     prepared = stored_rows(spark)
     storage.write_daily(prepared, path)
-    first = storage.read_stored(spark, path, storage.STORED_TRANSACTION).select(*storage.STORED_TRANSACTION_COLUMNS)
+    first = read_partitions(spark, path, storage.STORED_TRANSACTION).select(*storage.STORED_TRANSACTION_COLUMNS)
     before = sorted(first.collect())
     storage.write_daily(prepared, path)
-    after = sorted(storage.read_stored(spark, path, storage.STORED_TRANSACTION)
+    after = sorted(read_partitions(spark, path, storage.STORED_TRANSACTION)
                    .select(*storage.STORED_TRANSACTION_COLUMNS).collect())
     assert before == after and len(before) == 12
     assert before == sorted(prepared.select(*storage.STORED_TRANSACTION_COLUMNS).collect())
@@ -55,29 +56,60 @@ def test_time_range_read_prunes_partitions(spark, scratch):
 def test_compaction_keeps_rows_and_leaves_one_file(spark, scratch):
     path = os.path.join(scratch, "tx")
     storage.write_daily(stored_rows(spark).repartition(4), path)
-    before = sorted(storage.read_stored(spark, path, storage.STORED_TRANSACTION).collect())
-    parts = storage.read_stored(spark, path, storage.STORED_TRANSACTION).select("kind", "date").distinct()
+    before = sorted(read_partitions(spark, path, storage.STORED_TRANSACTION).collect())
+    parts = read_partitions(spark, path, storage.STORED_TRANSACTION).select("kind", "date").distinct()
     storage.compact_partitions(spark, path, parts)
-    after = sorted(storage.read_stored(spark, path, storage.STORED_TRANSACTION).collect())
+    after = sorted(read_partitions(spark, path, storage.STORED_TRANSACTION).collect())
     assert before == after
-    for kind_dir in os.listdir(path):
-        if kind_dir.startswith("kind="):
-            for day in os.listdir(os.path.join(path, kind_dir)):
-                files = [f for f in os.listdir(os.path.join(path, kind_dir, day)) if f.endswith(".parquet")]
-                assert len(files) == 1
+    files = read_partitions(spark, path, storage.STORED_TRANSACTION).inputFiles()
+    assert len(files) == len({os.path.dirname(f) for f in files}) == parts.count()
+
+
+def test_a_write_that_stops_before_its_switch_changes_nothing(spark, scratch):
+    path = os.path.join(scratch, "tx")
+    storage.write_daily(stored_rows(spark), path)
+    reader = read_partitions(spark, path, storage.STORED_TRANSACTION)
+    write_files(reader.limit(1), path, ["kind", "date"])
+    assert read_partitions(spark, path, storage.STORED_TRANSACTION).count() == 12
+    storage.compact_partitions(spark, path, reader)
+    assert reader.count() == 12  # read from the files of before the compaction
+
+
+def test_expired_days_leave_the_table(spark, scratch):
+    path = os.path.join(scratch, "tx")
+    storage.write_daily(stored_rows(spark), path)
+    stored = read_partitions(spark, path, storage.STORED_TRANSACTION)
+    last = stored.agg(F.max("date")).first()[0]
+    tiers = storage.retention_tiers(stored, last + dt.timedelta(days=1), warm_days=1, expire_days=3)
+    kept = tiers.filter("tier <> 'expired'").agg(F.sum("rows")).first()[0]
+    storage.drop_expired(spark, path, tiers)
+    left = read_partitions(spark, path, storage.STORED_TRANSACTION)
+    assert 0 < left.count() == kept < 12
+    assert left.agg(F.min("date")).first()[0] == last - dt.timedelta(days=1)
 
 
 def test_alert_upsert_is_idempotent(spark, scratch, sf001):
     path = os.path.join(scratch, "alerts")
     feed = storage.open_alerts(read_table(spark, sf001, "alert_feed"))
     storage.upsert_by_date(spark, path, feed, "doc_id")
-    once = sorted(spark.read.parquet(path).select("doc_id", "alert_type").collect())
+    once = sorted(read_partitions(spark, path, feed.schema).select("doc_id", "alert_type").collect())
     storage.upsert_by_date(spark, path, feed, "doc_id")
-    twice = spark.read.parquet(path)
+    twice = read_partitions(spark, path, feed.schema)
     assert sorted(twice.select("doc_id", "alert_type").collect()) == once
     assert twice.count() == twice.select("doc_id").distinct().count()
 
 
+def test_upsert_replaces_or_keeps_stored_rows(spark, scratch):
+    day = dt.date(2026, 2, 1)
+    old, new = (spark.createDataFrame([("a", v, day), (v, v, day)], "k string, v string, date date") for v in ("x", "y"))
+    for keep, value in ((False, "y"), (True, "x")):
+        path = os.path.join(scratch, value)
+        storage.upsert_by_date(spark, path, old, "k")
+        storage.upsert_by_date(spark, path, new, "k", keep_stored=keep)
+        got = {r["k"]: r["v"] for r in read_partitions(spark, path, old.schema).collect()}
+        assert got == {"a": value, "x": "x", "y": "y"}
+
+
 def test_pan_scan_flags_full_numbers(spark):
     # Made-up card numbers.
     df = spark.createDataFrame([("4111111111111", "x"), ("4111XXXXXXXX1111", "y")], "card_number string, city string")
