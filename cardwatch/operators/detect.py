@@ -89,8 +89,8 @@ def velocity_aggregates() -> list[Column]:
 
 
 def velocity_rows(agg: DataFrame, window_ms: int = VELOCITY_WINDOW_MS, threshold: int = VELOCITY_THRESHOLD,
-                  critical: int = VELOCITY_CRITICAL) -> DataFrame:
-    """Alert rows from card-window aggregates with ``_wstart`` in epoch ms."""
+                  critical: int = VELOCITY_CRITICAL, keep: Sequence[str] = ()) -> DataFrame:
+    """Alert rows from card-window aggregates with ``_wstart`` in epoch ms, and the columns ``keep``."""
     crit = F.col("_n") > critical
     wend = F.col("_wstart") + F.lit(window_ms)
     return agg.filter(F.col("_n") > threshold).select(
@@ -106,6 +106,7 @@ def velocity_rows(agg: DataFrame, window_ms: int = VELOCITY_WINDOW_MS, threshold
         F.col("_wstart").cast("long").alias("window_start"),
         wend.cast("long").alias("window_end"),
         wend.cast("long").alias("alert_time"),
+        *keep,
     )
 
 
@@ -120,7 +121,7 @@ def velocity_alerts(rows: DataFrame, window_ms: int = VELOCITY_WINDOW_MS, thresh
 def card_window_counts(rows: DataFrame, window_ms: int = VELOCITY_WINDOW_MS) -> DataFrame:
     """Rows per full card number and tumbling window (the velocity base)."""
     return (rows.groupBy(F.col("card_number"), bucket_start(F.col("event_time"), window_ms).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("transactions")))
+            .agg(F.count(F.lit(1)).alias("transactions"), F.min("transaction_id").alias("first_transaction_id")))
 
 
 # ---------------------------------------------------------------- pairs
@@ -176,8 +177,8 @@ def consecutive_pairs(rows: DataFrame, within_ms: int, carry: Sequence[str], key
     return out.unionByName(same)
 
 
-def geo_hop_rows(pairs: DataFrame, within_ms: int = GEO_HOP_WITHIN_MS) -> DataFrame:
-    """Geo-hop alert rows from adjacent pairs (any source of pairs)."""
+def geo_hop_rows(pairs: DataFrame, within_ms: int = GEO_HOP_WITHIN_MS, keep: Sequence[str] = ()) -> DataFrame:
+    """Geo-hop alert rows from adjacent pairs (any source of pairs), and the columns ``keep``."""
     fc, sc = F.col("first_country"), F.col("second_country")
     reason = F.format_string(
         "Card used in %s and %s within %d minutes — impossible travel", fc, sc, F.lit(within_ms // 60_000))
@@ -197,6 +198,7 @@ def geo_hop_rows(pairs: DataFrame, within_ms: int = GEO_HOP_WITHIN_MS) -> DataFr
         F.col("gap_ms").cast("long").alias("time_between_ms"),
         reason.alias("reason"),
         F.col("second_event_time").cast("long").alias("alert_time"),
+        *keep,
     )
 
 
@@ -255,8 +257,9 @@ def recent_card_count(rows: DataFrame, lookback_ms: int = 300_000, bucket_ms: in
 # ---------------------------------------------------------------- amount anomaly
 
 def anomaly_rows(joined: DataFrame, window_ms: int = ANOMALY_WINDOW_MS, factor: float = ANOMALY_FACTOR,
-                 min_amount: float = ANOMALY_MIN_AMOUNT, critical: float = ANOMALY_CRITICAL_FACTOR) -> DataFrame:
-    """Alert rows from candidates joined to their window's ``_n`` and ``_cents``."""
+                 min_amount: float = ANOMALY_MIN_AMOUNT, critical: float = ANOMALY_CRITICAL_FACTOR,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Alert rows from candidates joined to their window's ``_n`` and ``_cents``, and the columns ``keep``."""
     avg = from_cents(F.col("_cents")) / F.col("_n")
     amount = F.coalesce(F.col("amount"), F.lit(0.0))
     wend = F.col("_wstart") + F.lit(window_ms)
@@ -275,6 +278,7 @@ def anomaly_rows(joined: DataFrame, window_ms: int = ANOMALY_WINDOW_MS, factor:
         wend.cast("long").alias("window_end"),
         F.col("_n").cast("int").alias("transactions_in_window"),
         wend.cast("long").alias("alert_time"),
+        *keep,
     )
 
 
@@ -381,7 +385,7 @@ def all_alerts(rows: DataFrame, extra: Sequence[Detector] = ()) -> DataFrame:
 
 # Fields that identify one alert of each type (the same alert recomputed or
 # replayed gets the same id; different cards or windows get different ids).
-ALERT_IDENTITY = ["alert_type", "card_number", "window_start", "window_end", "first_time", "second_time",
+ALERT_IDENTITY = ["alert_key", "alert_type", "card_number", "window_start", "window_end", "first_time", "second_time",
                   "first_country", "second_country", "transaction_amount", "alert_time"]
 
 
@@ -390,13 +394,61 @@ def with_alert_id(alerts: DataFrame, secret: str | None = None) -> DataFrame:
 
     Unlike a document id built from the detection wall-clock time and type,
     it does not collide for different cards detected in the same
-    millisecond (only two cards with the same masked number and identical
-    alert fields would share it), and it repeats exactly when an alert is
-    replayed, so storing alerts by it is idempotent. With ``secret`` the
-    hash is keyed, so ids cannot be recomputed from the visible fields.
+    millisecond, and it repeats exactly when an alert is replayed, so storing
+    alerts by it is idempotent. Alerts without an ``alert_key`` share an id if
+    all their other identifying fields agree. With ``secret`` the hash is
+    keyed, so ids cannot be recomputed from the visible fields.
     """
     present = [c for c in ALERT_IDENTITY if c in alerts.columns]
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("∅")) for c in present]
     if secret:
         parts = [F.lit(secret), *parts]
     return alerts.withColumn("alert_id", F.sha2(F.concat_ws("␟", *parts), 256))
+
+
+# Columns that identify an alert within its type. None holds a card number.
+ALERT_KEYS = {
+    "VELOCITY_ATTACK": ["window_start", "first_transaction_id"],
+    "GEO_HOPPING": ["first_transaction_id", "second_transaction_id"],
+    "AMOUNT_ANOMALY": ["window_start", "transaction_id"],
+}
+
+
+def alert_key(alert_type: str) -> Column:
+    """The type, window and transactions of an alert as one text."""
+    parts = [F.col(c).cast("string") for c in ALERT_KEYS[alert_type]]
+    return F.concat_ws(":", F.lit(alert_type), *parts).alias("alert_key")
+
+
+def keyed_alerts(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`all_alerts` with the ``alert_key`` that also links them to their transactions.
+
+    Alerts that only repeated deliveries of the same transactions tell apart share a key.
+    """
+    window = bucket_start(F.col("event_time"), VELOCITY_WINDOW_MS).alias("window_start")
+    minutes = rows.groupBy("card_number", window).agg(
+        *velocity_aggregates(), F.min("transaction_id").alias("first_transaction_id"))
+    velocity = minutes.select("*", F.col("window_start").alias("_wstart"), alert_key("VELOCITY_ATTACK"))
+    pairs = consecutive_pairs(rows, GEO_HOP_WITHIN_MS, GEO_HOP_CARRY, self_pairs=False)
+    anomalies = anomaly_matches(rows).withColumn("window_start", F.col("_wstart"))
+    return (
+        velocity_rows(velocity, keep=["alert_key"])
+        .unionByName(geo_hop_rows(pairs.select("*", alert_key("GEO_HOPPING")), keep=["alert_key"]), True)
+        .unionByName(anomaly_rows(anomalies.select("*", alert_key("AMOUNT_ANOMALY")), keep=["alert_key"]), True)
+    )
+
+
+def common_purchase_points(rows: DataFrame) -> DataFrame:
+    """Per merchant: its cards, and how many had shopped there before they were seen in two countries at once.
+
+    A card counts as cloned from its first geo-hop alert on. Each card counts
+    once a merchant, by its first purchase there.
+    """
+    pairs = consecutive_pairs(rows, GEO_HOP_WITHIN_MS, GEO_HOP_CARRY, self_pairs=False)
+    cloned = (geo_hop_rows(pairs.withColumn("card", F.col("card_number")), keep=["card"])
+              .groupBy(F.col("card").alias("card_number")).agg(F.min("alert_time").alias("cloned_at")))
+    visits = (rows.filter(F.col("merchant_id").isNotNull()).groupBy("merchant_id", "card_number")
+              .agg(F.min("event_time").alias("first_visit")))
+    points = visits.join(cloned, "card_number", "left").groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("cards"), F.count_if(F.col("first_visit") < F.col("cloned_at")).alias("cloned_cards"))
+    return points.withColumn("share", F.col("cloned_cards") / F.col("cards"))

@@ -85,18 +85,19 @@ def prepare_transactions(enriched: DataFrame) -> DataFrame:
     )
 
 
-def open_alerts(alerts: DataFrame, time_col: str = "detected_at") -> DataFrame:
-    """Alerts as stored: document id, 'OPEN' status, not investigated, dated by UTC day.
+def open_alerts(alerts: DataFrame, date_from: str = "detected_at") -> DataFrame:
+    """Alerts as stored: document id, 'OPEN' status, not investigated, dated by the UTC day of ``date_from``.
 
-    The document id is ``<detected_at>-<alert_type>``, so exact replays
-    collapse into one document.
+    Alerts without a ``doc_id`` get ``<detected_at>-<alert_type>``, so exact
+    replays collapse into one document.
     """
-    doc_id = F.concat(F.col(time_col).cast("string"), F.lit("-"), F.col("alert_type"))
+    doc_id = F.concat(F.col("detected_at").cast("string"), F.lit("-"), F.col("alert_type"))
     return alerts.select(
-        doc_id.alias("doc_id"), *alerts.columns,
+        F.col("doc_id") if "doc_id" in alerts.columns else doc_id.alias("doc_id"),
+        *[c for c in alerts.columns if c != "doc_id"],
         F.lit(ALERT_STATUS_OPEN).alias("alert_status"),
         F.lit(False).alias("investigated"),
-        utc_date_of_millis(F.col(time_col)).alias("date"),
+        utc_date_of_millis(F.col(date_from)).alias("date"),
     )
 
 

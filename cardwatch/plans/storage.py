@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import detect, storage
 from cardwatch.operators.enrich import detector_input
-from cardwatch.plans.common import enriched_transactions, written
+from cardwatch.plans.common import enriched_transactions, write_enriched, written
 from cardwatch.session import run_folder, use_utc
 from cardwatch.sources.partitions import read_partitions
 from cardwatch.sources.tables import read_table
@@ -59,6 +59,26 @@ def store_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_partitions(spark, path, incoming.schema).select(*ALERT_VIEW)
 
 
+def store_detected_alerts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Detect fraud and file each alert as an open document of the stored alert table.
+
+    A document's id is the alert's key, so running the job again over the
+    same transactions adds none, and those already stored stay as they are.
+    Of alerts that share a key, a critical one is kept before others.
+    """
+    path = table or run_folder(spark, "detected-alerts")
+    rows = detector_input(write_enriched(enriched_transactions(spark, root)))
+    detected = detect.keyed_alerts(rows).withColumn("detected_at", F.unix_millis(F.current_timestamp()))
+    alerts = written(detected, "alerts")
+    fields = ["severity", *[c for c in alerts.columns if c not in ("severity", "alert_key")]]
+    kept = alerts.groupBy(F.col("alert_key").alias("doc_id")).agg(F.min(F.struct(*fields)).alias("alert"))
+    documents = storage.open_alerts(kept.select("doc_id", "alert.*"), date_from="alert_time")
+    storage.upsert_by_date(spark, path, documents, "doc_id", keep_stored=True)
+    return read_partitions(spark, path, documents.schema).select(
+        "doc_id", "alert_type", "severity", "card_number", "recommended_action", "alert_time", "detected_at",
+        "alert_status", "investigated")
+
+
 def country_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return storage.aggregates_by_day(detect.country_window_stats(detector_input(enriched_transactions(spark, root))))
 
