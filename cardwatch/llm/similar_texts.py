@@ -79,7 +79,10 @@ def group_similar(
     rooted = sets.join(groups, F.col("class") == F.col("node"), "left").select(
         "key", "n", F.coalesce("root", "class").alias("component")
     )
-    smallest = rooted.filter("n > 0").groupBy("component").agg(F.min("key").alias("component_id"))
+    # Written first, so that the join below can split a component with a large share of all texts.
+    smallest = staged(
+        rooted.filter("n > 0").groupBy("component").agg(F.min("key").alias("component_id")), "smallest-keys"
+    )
     return rooted.join(smallest, "component", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"),
