@@ -8,14 +8,28 @@ expressions over one row, so a scan needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Identifier and wording of sentences known from licence texts and notices.
+GPL = (
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+    "Free Software Foundation"
+)
+
+# Identifier and wording, or wordings, of sentences known from licence texts and notices. Any words may stand for
+# a "*" at the start.
 SENTENCES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-notice": (
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\")",
+        "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\")",
+    ),
     "apache-comply": "you may not use this file except in compliance with the License",
-    "apache-as-is": "distributed under the License is distributed on an \"AS IS\" BASIS",
+    "apache-as-is": (
+        "distributed under the License is distributed on an \"AS IS\" BASIS",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
+    ),
     "apache-title": "Apache License",
     "apache-version": "Version 2.0, January 2004",
     "mit-notice": "Released under the MIT License",
@@ -29,16 +43,31 @@ SENTENCES = {
     "mit-keep-notice": "The above copyright notice and this permission notice shall be included in all copies or "
     "substantial portions of the Software",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, "
-    "or (at your option) any later version",
-    "gpl2-redistribute": "This program is free software; you can redistribute it and/or modify it under the terms of "
-    "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, "
-    "or (at your option) any later version",
+    # What comes before names the program.
+    "gpl-redistribute": (
+        f"{GPL}, either version 3 of the License, or (at your option) any later version",
+        f"{GPL}; either version 3 of the License, or (at your option) any later version",
+        f"{GPL}; either version 3, or (at your option) any later version",
+        f"{GPL}, version 3 of the License",
+        f"{GPL}, version 3",
+    ),
+    "gpl2-redistribute": (
+        f"{GPL}; either version 2 of the License, or (at your option) any later version",
+        f"{GPL}, either version 2 of the License, or (at your option) any later version",
+        f"{GPL}; either version 2, or (at your option) any later version",
+        f"{GPL}; version 2 of the License",
+        f"{GPL}, version 2 of the License",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+        "published by the Free Software Foundation",
+    ),
     "bsd-redistribute": "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met",
-    "bsd-no-endorsement": "may be used to endorse or promote products derived from this software without specific "
-    "prior written permission",
+    "bsd-no-endorsement": (
+        "* may be used to endorse or promote products derived from this software without specific prior written "
+        "permission",
+        "* may not be used to endorse or promote products derived from this software without specific prior written "
+        "permission",
+    ),
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-short": "Licensed under CC BY 4.0",
@@ -69,8 +98,8 @@ RULES = [
     ("CC0-1.0", ["cc0-short"]),
 ]
 
-# A sentence ends at a mark before white space or the end, or at an empty line.
-SENTENCE_END = r"[.:;!?]+(?=\s|$)|\n\s*\n"
+# A sentence ends at a mark before white space or the end, but not in "v. 2", or at a line without letters and digits.
+SENTENCE_END = r"[.:;!?]+(?=\s|$)(?!(?<=\b[Vv]\.)\s+[0-9])|\n[^\p{L}\p{N}\n]*\n"
 
 
 def normalised(text: Column) -> Column:
@@ -81,7 +110,7 @@ def normalised(text: Column) -> Column:
 def find_licenses(
     documents: DataFrame,
     text: str = "text",
-    sentences: dict[str, str] | None = None,
+    sentences: dict[str, str | tuple[str, ...]] | None = None,
     rules: list[tuple[str, list[str]]] | None = None,
 ) -> DataFrame:
     """Add ``license_sentences``, ``licenses`` and ``license`` to every document.
@@ -92,26 +121,25 @@ def find_licenses(
     of all rules that hold, in rule order and each once; ``license`` is the
     first, null without one. Null and empty texts have empty lists. Input
     columns named like an added one are replaced; repeated rows all stay.
-    A known sentence that holds a sentence end is known by its parts' order:
-    give it to ``sentences`` in parts.
+    Known wordings are cut into sentences as the documents are; one of several
+    sentences is found where these follow each other.
     """
     sentences = SENTENCES if sentences is None else sentences
     rules = RULES if rules is None else rules
-    session = documents.sparkSession
-    known = {}
-    if sentences:
-        wording = session.range(1).select(*[normalised(F.lit(s)).alias(k) for k, s in sentences.items()])
-        known = {v: k for k, v in wording.first().asDict().items()}
-    lengths = [len(s) for s in known] or [0]
+    known, endings, sequences = _cut_wordings(documents.sparkSession, sentences)
+    lengths = [len(s) for s in [*known, *endings]] or [0]
 
     def identifier(sentence: Column) -> Column:
+        plain = normalised(sentence)
         pairs = [F.lit(x) for pair in known.items() for x in pair]
-        return F.try_element_at(F.create_map(*pairs), normalised(sentence)) if pairs else F.lit(None).cast("string")
+        whole = [F.try_element_at(F.create_map(*pairs), plain)] if pairs else []
+        ended = [F.when(plain.endswith(s), F.lit(i)) for s, i in endings.items()]
+        return F.coalesce(*whole, *ended, F.lit(None).cast("string"))
 
     # Other sentences need no normalising.
     cut = F.filter(
         F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), SENTENCE_END),
-        lambda s: (F.length(s) >= min(lengths)) & F.lower(s).rlike(_stems(known)),
+        lambda s: (F.length(s) >= min(lengths)) & F.lower(s).rlike(_stems([*known, *endings])),
     )
     # A line break may wrap a sentence or stand between a heading and a notice.
     named = F.flatten(
@@ -122,7 +150,10 @@ def find_licenses(
             ),
         )
     )
-    found = F.filter(named, lambda i: i.isNotNull())
+    joined = F.concat(F.lit("|"), F.array_join(F.filter(named, lambda i: i.isNotNull()), "||"), F.lit("|"))
+    for parts, name in sequences:
+        joined = F.replace(joined, F.lit("".join(f"|{i}|" for i in parts)), F.lit(f"|{name}|"))
+    found = F.filter(F.split(joined, r"\|+"), lambda i: (i != "") & ~i.contains(PART))
     line = F.concat(F.lit("|"), F.array_join("license_sentences", "||"), F.lit("|"))
     holds = [
         F.when(line.like("%" + "%".join(f"|{i}|" for i in ids) + "%"), F.lit(license_id)) for license_id, ids in rules
@@ -135,6 +166,32 @@ def find_licenses(
     )
 
 
-def _stems(known: dict[str, str]) -> str:
+PART = "#"  # in the names of sentences that are known only as part of a wording
+
+
+def _cut_wordings(
+    spark: SparkSession, sentences: dict[str, str | tuple[str, ...]]
+) -> tuple[dict[str, str], dict[str, str], list[tuple[list[str], str]]]:
+    """Names of normalised sentences and of sentence endings, and the names that make up longer wordings."""
+    wordings = [(k, w) for k, ws in sentences.items() for w in ([ws] if isinstance(ws, str) else ws)]
+    if not wordings:
+        return {}, {}, []
+    cut = [F.transform(F.split(F.lit(w), SENTENCE_END), normalised).alias(str(i)) for i, (_, w) in enumerate(wordings)]
+    parts = [[s for s in found if s] for found in spark.range(1).select(*cut).first()]
+    known, endings, sequences = {}, {}, []
+    for (name, wording), found in zip(wordings, parts, strict=True):
+        if len(found) == 1:
+            (endings if wording.startswith("*") else known)[found[0]] = name
+    for (name, wording), found in zip(wordings, parts, strict=True):
+        if len(found) > 1:
+            names = []
+            for i, sentence in enumerate(found):
+                group = endings if wording.startswith("*") and i == 0 else known
+                names.append(group.setdefault(sentence, f"{name}{PART}{len(known) + len(endings)}"))
+            sequences.append((names, name))
+    return known, endings, sorted(sequences, key=lambda s: -len(s[0]))
+
+
+def _stems(known: list[str]) -> str:
     """A pattern for one rare word of each known sentence, to pass over other sentences early."""
     return "|".join(sorted({max(s.split(), key=len) for s in known if s})) or "$^"

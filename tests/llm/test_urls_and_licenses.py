@@ -58,3 +58,59 @@ def test_licences_by_sentences_in_order(spark):
         0: ["MIT"], 1: ["Apache-2.0"], 2: ["BSD-3-Clause", "BSD-2-Clause"], 3: ["MIT", "CC-BY-NC-4.0"], 4: [], 5: [], 6: [],
     }
     assert {r.doc_id: r.license for r in rows}[6] is None
+
+
+def test_standard_notices_in_full(spark):
+    gpl = """
+    This program is free software%s you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation%s either version %d of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    apache = """# Copyright 2020 The Authors
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """
+3. Neither the name of %s nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    texts = [gpl % (";", ";", 2), gpl % (":", ",", 3), mpl, apache, bsd, bsd + third % "the copyright holder",
+             bsd + third % "Example Inc."]
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.license for r in sorted(rows)] == [
+        "GPL-2.0", "GPL-3.0", "MPL-2.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause",
+    ]
+    assert sorted(rows)[3].license_sentences == ["apache-notice", "apache-comply", "apache-as-is"]
+
+
+def test_wordings_of_several_sentences(spark):
+    docs = spark.createDataFrame([(1, "Use it. Share it!"), (2, "Share it. Use it."), (3, "Use it.")], "id long, text string")
+    rows = find_licenses(docs, sentences={"free": "Use it; share it"}, rules=[("Free", ["free"])]).collect()
+    assert {r.id: (r.license_sentences, r.license) for r in rows} == {1: (["free"], "Free"), 2: ([], None), 3: ([], None)}
