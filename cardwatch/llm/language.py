@@ -80,7 +80,8 @@ def fit_languages(
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, buckets), np.float32), np.zeros(0), np.ones(buckets))
     shares = spark.createDataFrame(

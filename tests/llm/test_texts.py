@@ -34,6 +34,12 @@ def test_language_on_held_out_texts(spark, sf01):
     assert [r.lang_pred for r in rows[:3]] == ["und"] * 3 and all(r.rejected for r in rows)
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    pages = [("xx", "the same page")] * 5000 + [("xx", f"ein anderer text {i}") for i in range(40)] + [("yy", "une page")]
+    model = language.fit_languages(spark.createDataFrame(pages, "lang string, text string"), texts_per_language=20)
+    assert set(model.languages) == {"xx", "yy"}
+
+
 def test_language_without_labels(spark):
     docs = documents(spark, ["a text"]).withColumn("lang", F.lit(None).cast("string"))
     row = language.identify_language(docs, language.fit_languages(docs)).first()
