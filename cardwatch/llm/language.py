@@ -4,8 +4,8 @@ A text is a vector of hashed letter pairs and triples, weighted by sublinear
 term frequency and inverse document frequency and scaled to length one. Each
 language has a few centroids, found by clustering its labelled texts, so that
 it may hold several kinds of text. A text gets the language of the centroid
-with the largest cosine and is rejected if it lies further from it than the
-clustered texts did, with a margin.
+with the largest cosine and is rejected if it lies further from it than nearly
+all clustered texts of its length did, with a margin.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from cardwatch.llm.frames import staged
 from cardwatch.llm.letters import ngram_counts
 
 UNKNOWN = "und"
-FULL_PROFILE = 400  # distinct n-grams from which on a text is as near to its centroid as a long one
+HALF_SHOWN = 300  # distinct n-grams of a text that shows half of what its language has
 
 
 @dataclass
 class LanguageModel:
-    """Centroids as rows of length one, with the language and the least accepted cosine of each."""
+    """Centroids as rows of length one, with the language of each and the least cosine it accepts of a long text."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -61,6 +61,12 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.
     return centroids, (rows @ centroids.T).max(axis=1)
 
 
+def shown_share(vectors: np.ndarray) -> np.ndarray:
+    """About which share of its language's n-grams each text shows; its cosine goes with the square root."""
+    shown = (vectors != 0).sum(axis=1)
+    return shown / (shown + HALF_SHOWN)
+
+
 def fit_languages(
     labelled: DataFrame,
     text: str = "text",
@@ -75,8 +81,9 @@ def fit_languages(
     About ``texts_per_language`` texts of each language are used, chosen by a
     hash of the text, each once; a language with fewer gives all. This bounds
     what one task clusters and what reaches the driver:
-    ``centroids_per_language`` vectors per language. The least accepted cosine of a centroid is
-    ``margin`` times the smallest of its language's texts.
+    ``centroids_per_language`` vectors per language. A centroid that hardly any text is near to,
+    such as one of a lone notice in another language, is left out. The least accepted cosine is
+    ``margin`` times what 95 % of the language's texts reach, all scaled by how much a text shows.
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).dropna()
@@ -105,11 +112,14 @@ def fit_languages(
         vectors = vectors[vectors.any(axis=1)]
         if not len(vectors):
             return pd.DataFrame({"lang": [], "centroid": [], "floor": []})
-        centroids, cosines = cluster(vectors, centroids_per_language)
+        centroids, _ = cluster(vectors, centroids_per_language)
+        sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+        centroids = centroids[sizes * 10 * centroids_per_language >= len(vectors)]
+        reached = (vectors @ centroids.T).max(axis=1) / np.sqrt(shown_share(vectors))
         return pd.DataFrame({
             "lang": group["lang"].iloc[0],
             "centroid": [c.astype(np.float32).tobytes() for c in centroids],
-            "floor": margin * float(cosines.min()),
+            "floor": margin * float(np.quantile(reached, 0.05)),
         })
 
     found = sample.groupBy("lang").applyInPandas(clustered, "lang string, centroid binary, floor double")
@@ -145,9 +155,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         cosines = vectors @ m.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(texts)), best].astype(float), 0, 1)
-        # A short text shows few n-grams and lies further from every centroid.
-        shown = (vectors != 0).sum(axis=1)
-        floors = m.floors[best] * np.sqrt(np.minimum(1, shown / FULL_PROFILE))
+        # A short text lies further from every centroid, and by more or less than others of its length.
+        shown = shown_share(vectors)
+        floors = m.floors[best] * shown
         return [
             (m.languages[b], float(s), bool(s < floor)) if n else (UNKNOWN, 0.0, True)
             for b, s, floor, n in zip(best, score, floors, shown, strict=True)

@@ -40,6 +40,15 @@ def test_copies_do_not_crowd_out_a_language(spark):
     assert set(model.languages) == {"xx", "yy"}
 
 
+def test_unlearned_languages_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").withColumn("held", language.is_held_out(F.col("doc_id")))
+    for left_out in ("de", "en", "es", "fr"):
+        model = language.fit_languages(docs.filter(~F.col("held") & (F.col("lang") != left_out)))
+        found = language.identify_language(docs.filter("held"), model).withColumn("new", F.col("lang") == left_out)
+        rejected = dict(found.groupBy("new").agg(F.avg(F.col("rejected").cast("int"))).collect())
+        assert rejected[True] > 0.85 and rejected[False] < 0.01, (left_out, rejected)
+
+
 def test_language_without_labels(spark):
     docs = documents(spark, ["a text"]).withColumn("lang", F.lit(None).cast("string"))
     row = language.identify_language(docs, language.fit_languages(docs)).first()
