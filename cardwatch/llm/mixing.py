@@ -218,3 +218,17 @@ def mix_to_targets(
         .withColumn("rate", F.when(F.col("domain").isin(*wanted), rate(multipliers, "_shares")).otherwise(0.0))
         .drop("_shares")
     )
+
+
+def repeat_by_rate(rated: DataFrame, key: str = "doc_id", most: int = 20) -> DataFrame:
+    """Repeat the rows of :func:`mix_to_targets` in proportion to ``rate``; those with rate 0 are left out.
+
+    Rates are scaled until the smallest above 0 is 1, so that every other row
+    stays. Each is then rounded up or down by a hash of key and rate, with
+    chances that keep the expected mix. Rates are scaled up to ``most`` times;
+    rows with one below ``1 / most`` stay by chance, still in proportion.
+    """
+    smallest = rated.filter("rate > 0").agg(F.min("rate")).first()[0] or 1.0
+    draw = F.pmod(F.xxhash64(F.lit("times"), f"`{key}`", "rate"), F.lit(1 << 30)) / float(1 << 30)
+    times = F.floor(F.col("rate") / max(smallest, 1 / most) + draw).cast("int")
+    return rated.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times))).drop("_time")

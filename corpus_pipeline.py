@@ -32,15 +32,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop toxic documents, whose rate is 0, and repeat others by their rates.
-
-    Rates are rounded to whole numbers, but every document with a rate above 0
-    stays at least once.
-    """
+    """Drop toxic documents, whose rate is 0, and repeat all others so that good and poor text have their shares."""
     model = mixing.fit_domains(docs, labelled_domains(read(spark, folder, "labels")))
-    rated = mixing.mix_to_targets(docs, model, MIX)
-    times = F.when(F.col("domain") == "toxic", 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("rate") + 0.5).cast("int")))
-    return rated.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    return mixing.repeat_by_rate(mixing.mix_to_targets(docs, model, MIX)).select(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

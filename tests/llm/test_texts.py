@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardwatch.llm import language, mixing, packing, personal_data, segments, similar_texts
 from cardwatch.llm.components import connected_components
 
@@ -175,3 +176,13 @@ def test_rates_reach_the_targets(spark):
     assert held.agg(F.avg((F.col("found") == F.col("domain")).cast("int"))).first()[0] > 0.95
     none = mixing.fit_domains(docs, labels.limit(0))
     assert mixing.mix_to_targets(docs.select("doc_id", "text"), none, {"clean": 1.0}).agg(F.min("rate")).first()[0] == 1
+
+
+def test_mixed_documents_have_their_shares(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    times = corpus_pipeline.mixed(spark, docs, folder).groupBy("doc_id").agg(F.count("*").alias("times"))
+    clean = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 0").join(docs, "doc_id").join(times, "doc_id", "left")
+    tokens = F.size(F.split("text", r"\s+")) * F.col("times")
+    poor, lost = clean.agg(F.sum(F.when(F.col("quality") == 0, tokens)) / F.sum(tokens), F.count_if(F.col("times").isNull())).first()
+    assert 0.02 < poor < 0.04 and lost == 0
