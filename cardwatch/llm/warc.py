@@ -3,7 +3,8 @@
 Archives are written as one gzip member per record. The reader checks every
 member and record; where a check fails it searches for the next gzip member
 or version line from which a whole record can be read, goes on from there,
-and reports the bytes in between as a quarantined gap.
+and reports the bytes in between as a quarantined gap. What a damaged member
+gives before it fails is searched in the same way.
 """
 
 from __future__ import annotations
@@ -144,19 +145,23 @@ class Damaged(ValueError):
     """Bytes that are no whole, valid record."""
 
 
-def inflate(data: bytes, start: int, step: int = 1 << 16) -> tuple[bytes, int]:
-    """The gzip member at ``start`` and where it ends."""
+def inflate(data: bytes, start: int, step: int = 1 << 16) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``start`` holds, where reading it ended, and the problem if that was too early."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpacker.eof:
-            piece = data[at : at + step]
-            if not piece:
-                raise Damaged("gzip member cut short")
+    while not unpacker.eof:
+        piece = data[at : at + step]
+        if not piece:
+            return b"".join(parts), at, "gzip member cut short"
+        before = unpacker.copy()
+        try:
             parts.append(unpacker.decompress(piece))
             at += len(piece)
-    except zlib.error as error:
-        raise Damaged("gzip member invalid") from error
-    return b"".join(parts), at - len(unpacker.unused_data)
+        except zlib.error:
+            if len(piece) == 1:
+                return b"".join(parts), at, "gzip member invalid"
+            # A failed call gives nothing of its piece: come closer to the damage in smaller ones.
+            unpacker, step = before, len(piece) // 2
+    return b"".join(parts), at - len(unpacker.unused_data), None
 
 
 def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
@@ -185,17 +190,40 @@ def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     return fields, block, end + 4
 
 
+def salvage_member(inner: bytes, start: int, end: int, problem: str | None) -> list[Record]:
+    """The records in an inflated member and the gaps between them, all with the member's place in the file."""
+    found, pos, gap = [], 0, None
+    while pos < len(inner):
+        try:
+            fields, block, pos = parse_record(inner, pos)
+        except Damaged as error:
+            gap = gap or str(error)
+            following = VERSION_LINE.search(inner, pos + 1)
+            pos = following.start() if following else len(inner)
+            continue
+        if gap:
+            found.append(Record(start, end, gap))
+            gap = None
+        found.append(Record(start, end, None, fields, block))
+    if problem or gap:
+        found.append(Record(start, end, problem or gap))
+    return found
+
+
 def salvage(data: bytes) -> Iterator[Record]:
     """All valid records of an archive file in order, and the gaps between them."""
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
             if data.startswith(GZIP_START, at):
-                inner, end = inflate(data, at)
-                found, pos = [], 0
-                while pos < len(inner):
-                    fields, block, pos = parse_record(inner, pos)
-                    found.append(Record(at, end, None, fields, block))
+                inner, end, trouble = inflate(data, at)
+                if trouble:
+                    # The next member may begin in what was read, but version lines there are in ``inner`` already.
+                    starts = (m.start() for m in NEXT_START.finditer(data, at + 1))
+                    end = next((i for i in starts if i >= end or data.startswith(GZIP_START, i)), len(data))
+                found = salvage_member(inner, at, end, trouble)
+                if found and all(r.problem for r in found):
+                    raise Damaged(trouble or found[0].problem)
             else:
                 fields, block, end = parse_record(data, at)
                 found = [Record(at, end, None, fields, block)]
@@ -218,7 +246,8 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     """All records and gaps of the WARC files below ``path``, gzipped or plain.
 
     A record has a null ``problem``; a gap has one, and only ``file``,
-    ``start`` and ``length`` (in bytes of the file) besides. Digest (SHA-1,
+    ``start`` and ``length`` (in bytes of the file) besides. Records and gaps
+    inside a gzip member have the place of the member. Digest (SHA-1,
     lower-case hex) and size are those of the whole payload, for revisits as
     their headers state them. ``payloads=False`` leaves ``payload`` null.
     Empty files have no rows. Files are read whole, one task each: keep them

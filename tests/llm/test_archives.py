@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from cardwatch.llm import warc
 
@@ -33,6 +34,23 @@ def test_salvage_goes_on_after_damage():
     assert summary(members[0] + b"junk") == [payloads[0], (at, at + 4)]
 
 
+def test_salvage_inside_a_member():
+    # Deliberately corrupted archives, made up for this test.
+    draw = random.Random(4)
+    payloads = [draw.randbytes(3000) for _ in range(5)]
+    plain = [record(i, p) for i, p in enumerate(payloads)]
+    wrong = plain[1].replace(payloads[1], payloads[1][::-1])
+    one = warc.gzip_member(plain[0] + wrong + b"".join(plain[2:]))
+    after = warc.gzip_member(record(9, b"after"))
+    assert summary(one + after) == [payloads[0], (0, len(one)), *payloads[2:], b"after"]
+    whole = warc.gzip_member(b"".join(plain))
+    cut = whole[: len(whole) // 2]
+    assert summary(cut) == [*payloads[:2], (0, len(cut))]
+    assert summary(cut + after) == [*payloads[:2], (0, len(cut)), b"after"]
+    checksum = whole[:-8] + bytes(4) + whole[-4:]
+    assert summary(checksum + after) == [*payloads, (0, len(whole)), b"after"]
+
+
 def test_salvage_of_plain_records():
     # Deliberately corrupted archives, made up for this test.
     plain = [record(i, b"x%d" % i) for i in range(3)]
