@@ -20,7 +20,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Powers:
     """Powers of an odd number modulo 2^64, as many as the longest word so far needs."""
 
-    known = np.ones(1, np.uint64)
+    known = np.ones(0, np.uint64)
 
     @classmethod
     def first(cls, n: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardwatch.llm import language, mixing, packing, personal_data, segments, similar_texts
+from cardwatch.llm import language, mixing, packing, personal_data, segments, shingles, similar_texts
 from cardwatch.llm.components import connected_components
 
 DOCS = "doc_id long, text string"
@@ -107,6 +108,13 @@ def brute_force(texts, width, percent):
     return {i: (len(x), g) for i, (x, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_word_hashes_do_not_depend_on_earlier_texts():
+    importlib.reload(shingles)  # as in a new process
+    first = shingles.word_hashes("a b c d")
+    shingles.word_hashes("longer words")
+    assert (shingles.word_hashes("a b c d") == first).all()
+
+
 def test_similar_texts_equal_brute_force(spark):
     draw = random.Random(3)
     texts = [None, "", "  ", "one two", "One  two", "one two three", "x" * 50_000, "İ É é"]
