@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import (
+    compression,
     exact_search,
     language,
     licenses,
@@ -19,7 +20,7 @@ from cardwatch.llm import (
     url_filter,
     warc,
 )
-from cardwatch.llm.frames import read
+from cardwatch.llm.frames import read, staged
 from cardwatch.session import run_folder
 
 URL_RULES = [
@@ -130,3 +131,15 @@ def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     model = mixing.fit_domains(documents, labelled_domains(read(spark, folder, "labels")))
     return mixing.mix_to_targets(documents, model, MIX).drop("text")
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with limits fitted to those labelled good?"""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    measured = staged(compression.measure_text(documents).drop("text"), "measures")
+    good = read(spark, folder, "labels").filter("quality = 1").select("doc_id")
+    limits = compression.fit_limits(measured.filter(~compression.base_failed()).join(good, "doc_id", "left_semi"))
+    return compression.judge_quality(measured, limits).select(
+        "doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",
+        "measures.n_repeat_words", "base_failed", "kept", "measures.ratio",
+    )
