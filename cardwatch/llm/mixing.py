@@ -152,14 +152,16 @@ def domain_posteriors(documents: DataFrame, model: DomainModel, text: str = "tex
     return judged.select(*[F.col(f"`{c}`") for c in kept.columns], "_judged.tokens", "_judged.posteriors")
 
 
-def fit_rates(judged: DataFrame, targets: list[float], rounds: int = 40, tolerance: float = 1e-3) -> list[float]:
-    """Multipliers m so that the rates max(0, 1 - posteriors . m) bring the tokens to ``targets``.
+def fit_rates(
+    judged: DataFrame, targets: list[float], lowest: float = 0.0, rounds: int = 40, tolerance: float = 1e-3
+) -> list[float]:
+    """Multipliers m so that the rates max(lowest, 1 - posteriors . m) bring the tokens to ``targets``.
 
     ``targets`` are the wanted shares of all tokens, in the order of the
     posteriors. Each round is one pass over ``tokens`` and ``posteriors``: it
     adds up every domain's expected tokens under the present rates and moves
-    the rates against the error, projected to zero where they would be
-    negative. Rates start at 1 and stay near it where the targets allow.
+    the rates against the error, projected to ``lowest`` where they would be
+    below it. Rates start at 1 and stay near it where the targets allow.
     Ends when all shares are within ``tolerance``, or after ``rounds`` passes.
     """
     size = range(len(targets))
@@ -169,7 +171,7 @@ def fit_rates(judged: DataFrame, targets: list[float], rounds: int = 40, toleran
     if not total:
         return list(multipliers)
     for _ in range(rounds):
-        weighted = F.col("tokens") * rate(multipliers)
+        weighted = F.col("tokens") * rate(multipliers, lowest)
         sums = judged.agg(*[F.sum(weighted * F.col("posteriors")[d]) for d in size]).first()
         error = np.array(sums, float) / total - np.array(targets)
         if np.abs(error).max() <= tolerance:
@@ -179,14 +181,19 @@ def fit_rates(judged: DataFrame, targets: list[float], rounds: int = 40, toleran
     return [float(m) for m in multipliers]
 
 
-def rate(multipliers, posteriors: str = "posteriors") -> Column:
+def rate(multipliers, lowest: float, posteriors: str = "posteriors") -> Column:
     """A document's rate as an expression on its posteriors."""
     weighted = sum((F.col(posteriors)[d] * float(m) for d, m in enumerate(multipliers)), F.lit(0.0))
-    return F.greatest(F.lit(0.0), 1 - weighted)
+    return F.greatest(F.lit(lowest), 1 - weighted)
 
 
 def mix_to_targets(
-    documents: DataFrame, model: DomainModel, targets: dict[str, float], text: str = "text", budget: float = 1.0
+    documents: DataFrame,
+    model: DomainModel,
+    targets: dict[str, float],
+    text: str = "text",
+    budget: float = 1.0,
+    lowest: float = 0.05,
 ) -> DataFrame:
     """Add ``tokens``, ``posteriors``, ``domain`` (the likeliest) and ``rate`` to every document.
 
@@ -194,7 +201,8 @@ def mix_to_targets(
     likeliest domain has no target, or 0, get rate 0. The others are rated by
     their probabilities of the wanted domains alone, so that a small chance of
     an unwanted one does not count against them; their expected tokens come to
-    ``budget`` times what they have now.
+    ``budget`` times what they have now. None of them is rated below
+    ``lowest``, and the fit allows for it.
 
     Null and empty texts have no tokens but a rate like any other. If the
     model has no domain with a target, rates are 1; without any domain,
@@ -212,23 +220,22 @@ def mix_to_targets(
     among = [F.col("posteriors")[model.domains.index(d)] for d in wanted]
     shares = F.transform(F.array(*among), lambda p: p / sum(among, F.lit(0.0)))
     rated = judged.filter(F.col("domain").isin(*wanted)).select("tokens", shares.alias("posteriors"))
-    multipliers = fit_rates(rated, [budget * w / sum(wanted.values()) for w in wanted.values()])
+    multipliers = fit_rates(rated, [budget * w / sum(wanted.values()) for w in wanted.values()], lowest)
     return (
         judged.withColumn("_shares", shares)
-        .withColumn("rate", F.when(F.col("domain").isin(*wanted), rate(multipliers, "_shares")).otherwise(0.0))
+        .withColumn("rate", F.when(F.col("domain").isin(*wanted), rate(multipliers, lowest, "_shares")).otherwise(0.0))
         .drop("_shares")
     )
 
 
-def repeat_by_rate(rated: DataFrame, key: str = "doc_id", most: int = 20) -> DataFrame:
+def repeat_by_rate(rated: DataFrame, key: str = "doc_id") -> DataFrame:
     """Repeat the rows of :func:`mix_to_targets` in proportion to ``rate``; those with rate 0 are left out.
 
     Rates are scaled until the smallest above 0 is 1, so that every other row
     stays. Each is then rounded up or down by a hash of key and rate, with
-    chances that keep the expected mix. Rates are scaled up to ``most`` times;
-    rows with one below ``1 / most`` stay by chance, still in proportion.
+    chances that keep the expected mix.
     """
     smallest = rated.filter("rate > 0").agg(F.min("rate")).first()[0] or 1.0
     draw = F.pmod(F.xxhash64(F.lit("times"), f"`{key}`", "rate"), F.lit(1 << 30)) / float(1 << 30)
-    times = F.floor(F.col("rate") / max(smallest, 1 / most) + draw).cast("int")
+    times = F.floor(F.col("rate") / smallest + draw).cast("int")
     return rated.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times))).drop("_time")

@@ -40,7 +40,7 @@ class WordIds(dict):
     and looked up from then on. The first ``most`` parts are remembered.
     """
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, most: int = 150_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -82,18 +82,22 @@ def tokenised(documents: DataFrame, tokenizer: str, length: int, key: str = "doc
     """The pieces of every document: key, number, start, length and CRC-32 of the ids.
 
     Every document's ids end with id 0, so a null or empty text is one piece
-    of length 1.
+    of length 1. Copies of a text that follow one another are tokenised once.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer)
+        last, pieces = None, []
         for batch in batches:
             rows = []
             for doc, value in zip(batch["key"].to_pylist(), batch["text"], strict=True):
-                ids = words.encode(value.as_py() or "") + END
-                for number, start in enumerate(range(0, len(ids), 4 * length)):
-                    piece = ids[start : start + 4 * length]
-                    rows.append((doc, number, start // 4, len(piece) // 4, zlib.crc32(piece)))
+                text = value.as_py() or ""
+                if text != last:
+                    ids = words.encode(text) + END
+                    parts = [(start, ids[start : start + 4 * length]) for start in range(0, len(ids), 4 * length)]
+                    pieces = [(n, start // 4, len(p) // 4, zlib.crc32(p)) for n, (start, p) in enumerate(parts)]
+                    last = text
+                rows += [(doc, *piece) for piece in pieces]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(

@@ -8,19 +8,21 @@ in other ways, such as phone numbers without a country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.segments import best_segments, passes_luhn, trained
+from cardwatch.llm.segments import best_segments, is_octet, passes_luhn, trained
 
 KINDS = ["email", "ip", "card", "phone"]  # in order of precedence at one place
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")  # tries each run of digits once
-CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9][0-9().\x20-]{5,}[0-9]")
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -48,7 +50,7 @@ def base_spans(text: str) -> list[Span]:
     """What the patterns find and the checks keep, by start and then in the order of ``KINDS``."""
     found = emails(text)
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        if all(is_octet(part) for part in m[0].split(".")):
             found.append((*m.span(), "ip"))
     for m in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0]) if m.end() - m.start() < 40 else ""
@@ -62,7 +64,8 @@ def base_spans(text: str) -> list[Span]:
 
 def more_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """What the model finds in runs of digits that stand alone and overlap no base span."""
-    found = []
+    found, starts = [], [start for start, _, _ in base]
+    reached = [0, *accumulate((end for _, end, _ in base), max)]  # by the base spans before each
     for m in DIGITS.finditer(text):
         start, end = m.span()
         before = text[start - 1] if start else " "
@@ -74,7 +77,7 @@ def more_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
             continue
         for a, b, kind in best_segments(text[start:end], before, weights):
             plus = kind == "phone" and text.startswith("+", max(0, a + start - 1))
-            if not any(a + start < e and s < b + start for s, e, _ in base):
+            if reached[bisect_left(starts, b + start)] <= a + start:
                 found.append((a + start - plus, b + start, kind))
     return found
 

@@ -11,15 +11,23 @@ from __future__ import annotations
 
 import random
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 
 KINDS = ["card", "phone", "ip"]
 LONGEST = 8  # digit groups in a segment
+AT_ONCE = 1000  # digit groups whose segments are held at once
 GROUP = re.compile("[0-9]+")
 
 
+def is_octet(digits: str) -> bool:
+    """A number up to 255, leading zeros allowed."""
+    plain = digits.lstrip("0")
+    return len(plain) < 4 and int(plain or 0) < 256
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = [int(d) for d in digits[-2::-2]]
     return (sum(map(int, digits[-1::-2])) + sum(2 * d - 9 * (d > 4) for d in doubled)) % 10 == 0
@@ -32,7 +40,7 @@ def features(segment: str, before: str) -> list[bool]:
     sizes = [len(g) for g in groups]
     marks = set(GROUP.sub("", segment))
     n = len(digits)
-    octets = len(groups) == 4 and marks == {"."} and all(int(g) < 256 for g in groups)
+    octets = len(groups) == 4 and marks == {"."} and all(is_octet(g) for g in groups)
     return [
         True, n < 7, n == 7, 8 <= n <= 9, n == 10, n == 11, 12 <= n <= 15, n == 16, n > 16,
         len(groups) == 1, len(groups) == 2, len(groups) == 3, len(groups) == 4, len(groups) > 4,
@@ -42,17 +50,32 @@ def features(segment: str, before: str) -> list[bool]:
     ]
 
 
-def lattice(run: str, before: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]], np.ndarray]:
-    """The digit groups of a run, its segments as (first, last group), and the segments' features."""
-    groups = [m.span() for m in GROUP.finditer(run)]
+def digit_groups(run: str) -> tuple[array, array]:
+    """Where the digit groups of a run start and end."""
+    starts, ends = array("q"), array("q")
+    for m in GROUP.finditer(run):
+        starts.append(m.start())
+        ends.append(m.end())
+    return starts, ends
+
+
+def opening(run: str, start: int) -> int:
+    """Where a segment begins whose first group begins at ``start``: a bracket in front belongs to it."""
+    return start - (start > 0 and run[start - 1] == "(")
+
+
+def lattice(
+    run: str, before: str, starts: array, ends: array, firsts: range
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The segments as (first, last group) that begin with one of the groups ``firsts``, and their features."""
     pairs, rows = [], []
-    for i, (start, _) in enumerate(groups):
-        begin = start - (start > 0 and run[start - 1] == "(")
+    for i in firsts:
+        begin = opening(run, starts[i])
         front = run[begin - 1] if begin else before
-        for j in range(i, min(i + LONGEST, len(groups))):
+        for j in range(i, min(i + LONGEST, len(starts))):
             pairs.append((i, j))
-            rows.append(features(run[begin : groups[j][1]], front))
-    return groups, pairs, np.array(rows, float)
+            rows.append(features(run[begin : ends[j]], front))
+    return pairs, np.array(rows, float)
 
 
 def log_sum(values: list[float]) -> float:
@@ -121,12 +144,13 @@ def trained(count: int = 250, rounds: int = 60, rate: float = 0.5, decay: float
     """Weights of the features (rows) for each kind, by gradient ascent on the runs' likelihood."""
     cases = []
     for before, run, gold in made_up_runs(count):
-        groups, pairs, rows = lattice(run, before)
+        starts, ends = digit_groups(run)
+        pairs, rows = lattice(run, before, starts, ends, range(len(starts)))
         truth = np.zeros((len(pairs), len(KINDS)))
         for start, end, kind in gold:
-            inside = [g for g, (a, b) in enumerate(groups) if start <= a and b <= end]
+            inside = [g for g, (a, b) in enumerate(zip(starts, ends, strict=True)) if start <= a and b <= end]
             truth[pairs.index((inside[0], inside[-1])), kind] = 1
-        cases.append((len(groups), pairs, rows, truth))
+        cases.append((len(starts), pairs, rows, truth))
     weights = np.zeros((cases[0][2].shape[1], len(KINDS)))
     squares = np.full_like(weights, 1e-6)
     for _ in range(rounds):
@@ -139,25 +163,27 @@ def trained(count: int = 250, rounds: int = 60, rate: float = 0.5, decay: float
 
 
 def best_segments(run: str, before: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the most likely segments of a run together."""
-    groups, pairs, rows = lattice(run, before)
-    scores = rows @ weights
-    kinds, tops = scores.argmax(axis=1), scores.max(axis=1)
-    best = [(0.0, None)] + [(-np.inf, None)] * len(groups)
-    by_end: dict[int, list[int]] = {}
-    for s, (_, j) in enumerate(pairs):
-        by_end.setdefault(j, []).append(s)
-    for e in range(len(groups)):
-        options = [(best[e][0], None)] + [(best[pairs[s][0]][0] + tops[s], s) for s in by_end[e]]
-        best[e + 1] = max(options, key=lambda o: o[0])
-    found, at = [], len(groups)
+    """(start, end, kind) of the most likely segments of a run together.
+
+    Works through the run group by group, so that a long run, such as a table
+    of numbers, only keeps its best way to each group.
+    """
+    starts, ends = digit_groups(run)
+    count = len(starts)
+    score = array("d", [0.0]) + array("d", [-np.inf]) * count  # of the best way to read the groups before each
+    first, kind = array("q", [-1]) * (count + 1), array("b", [0]) * (count + 1)  # its last segment
+    for chunk in range(0, count, AT_ONCE):
+        pairs, rows = lattice(run, before, starts, ends, range(chunk, min(chunk + AT_ONCE, count)))
+        scores = rows @ weights
+        for (i, j), top, best in zip(pairs, scores.max(axis=1), scores.argmax(axis=1), strict=True):
+            if i == j and score[i] >= score[i + 1]:  # the group stands for itself
+                score[i + 1], first[i + 1] = score[i], -1
+            if score[i] + top > score[j + 1]:
+                score[j + 1], first[j + 1], kind[j + 1] = score[i] + top, i, best
+    found, at = [], count
     while at:
-        s = best[at][1]
-        if s is None:
-            at -= 1
-            continue
-        i, j = pairs[s]
-        start = groups[i][0]
-        found.append((start - (start > 0 and run[start - 1] == "("), groups[j][1], KINDS[kinds[s]]))
-        at = i
+        i = first[at]
+        if i >= 0:
+            found.append((opening(run, starts[i]), ends[at - 1], KINDS[kind[at]]))
+        at = i if i >= 0 else at - 1
     return found[::-1]
