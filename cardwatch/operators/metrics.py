@@ -221,24 +221,23 @@ def rule_conditions(samples: DataFrame, step_ms: int = SCRAPE_STEP_MS) -> DataFr
 def sustained_alerts(samples: DataFrame, step_ms: int = SCRAPE_STEP_MS) -> DataFrame:
     """Episodes of each rule that held without a break for the rule's duration.
 
-    An episode is a maximal run of consecutive evaluation steps where the
-    condition holds (gaps and islands). It fires at run start + duration and
-    resolves at the first step after the run, null when the run reaches the
-    last evaluated step.
+    Conditions are evaluated at every step from the first to the last sample
+    of the whole table. An episode is a maximal run of consecutive steps where
+    the condition holds (gaps and islands). It fires at run start + duration
+    and resolves at the first step after the run, null when the run reaches
+    the last step.
     """
-    cond = rule_conditions(samples, step_ms)
-    last_step = cond.groupBy("alert", "job", "instance").agg(F.max("t").alias("_last"))
-    held = cond.filter("holds")
+    span = samples.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    first, last = span.select(F.ceil(_ms(F.col("first")) / step_ms) * step_ms, bucket_start(_ms(F.col("last")), step_ms)).first()
+    held = rule_conditions(samples, step_ms).filter(F.col("holds") & F.col("t").between(first, last))
     w = Window.partitionBy("alert", "job", "instance").orderBy("t")
     runs = held.withColumn("_run", F.col("t") - F.row_number().over(w) * F.lit(step_ms))
     episodes = (runs.groupBy("alert", "severity", "duration", "job", "instance", "_run")
                 .agg(F.min("t").alias("_start"), F.max("t").alias("_end")))
-    lasting = episodes.filter(F.col("_end") - F.col("_start") >= F.col("duration"))
-    j = lasting.join(last_step, ["alert", "job", "instance"], "left")
-    return j.select(
+    return episodes.filter(F.col("_end") - F.col("_start") >= F.col("duration")).select(
         "alert", "severity", "job", "instance",
         F.timestamp_millis(F.col("_start") + F.col("duration")).alias("fired_at"),
-        F.when(F.col("_end") < F.col("_last"), F.timestamp_millis(F.col("_end") + F.lit(step_ms))).alias("resolved_at"),
+        F.when(F.col("_end") < F.lit(last), F.timestamp_millis(F.col("_end") + F.lit(step_ms))).alias("resolved_at"),
     )
 
 

@@ -95,11 +95,12 @@ FROM (
 """
 
 SUSTAINED_ALERTS_SQL = f"""
-WITH c AS ({_CONDITIONS}),
-last AS (SELECT alert, job, instance, max(t) AS last_t FROM c GROUP BY ALL),
+WITH span AS (SELECT (epoch_ms(min(ts)) + 14999) // 15000 * 15000 AS first_t, epoch_ms(max(ts)) // 15000 * 15000 AS last_t
+              FROM runtime_samples),
+c AS (SELECT c.*, last_t FROM ({_CONDITIONS}) c JOIN span ON t BETWEEN first_t AND last_t),
 h AS (SELECT *, t - 15000 * row_number() OVER (PARTITION BY alert, job, instance ORDER BY t) AS run FROM c WHERE holds),
-e AS (SELECT alert, severity, duration, job, instance, run, min(t) AS s, max(t) AS e FROM h GROUP BY ALL)
-SELECT e.alert, severity, e.job, e.instance, timezone('UTC', epoch_ms(s + duration)) AS fired_at,
-       CASE WHEN e.e < last.last_t THEN timezone('UTC', epoch_ms(e.e + 15000)) END AS resolved_at
-FROM e JOIN last USING (alert, job, instance) WHERE e.e - s >= duration
+e AS (SELECT alert, severity, duration, job, instance, run, last_t, min(t) AS s, max(t) AS e FROM h GROUP BY ALL)
+SELECT alert, severity, job, instance, timezone('UTC', epoch_ms(s + duration)) AS fired_at,
+       CASE WHEN e < last_t THEN timezone('UTC', epoch_ms(e + 15000)) END AS resolved_at
+FROM e WHERE e - s >= duration
 """

@@ -44,6 +44,17 @@ def test_sustained_alert_fires_after_its_duration_and_resolves(spark):
     assert got[0]["resolved_at"].replace(tzinfo=UTC) == T0 + dt.timedelta(seconds=150)
 
 
+def test_episodes_end_with_the_samples(spark):
+    # The second host goes silent while down; the third goes down with its last sample.
+    rows = [("up", "jobmanager", "h:1", s, 1) for s in range(0, 900, 15)]
+    rows += [("up", "jobmanager", "h:2", s, 0) for s in range(0, 120, 15)]
+    rows += [("up", "jobmanager", "h:3", s, 0 if s == 885 else 1) for s in range(0, 900, 15)]
+    (alert,) = metrics.sustained_alerts(samples(spark, rows)).collect()
+    assert (alert["instance"], alert["fired_at"].replace(tzinfo=UTC)) == ("h:2", T0 + dt.timedelta(seconds=60))
+    assert alert["resolved_at"].replace(tzinfo=UTC) == T0 + dt.timedelta(seconds=105 + 300)
+    assert metrics.sustained_alerts(samples(spark, rows).limit(0)).isEmpty()
+
+
 def test_short_episode_does_not_fire(spark):
     rows = [("up", "jobmanager", "h:1", s, 0 if 30 <= s < 75 else 1) for s in range(0, 300, 15)]
     assert metrics.sustained_alerts(samples(spark, rows)).filter("alert = 'ServiceDown'").count() == 0

@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import re
 
+from cardwatch.operators.enrich import enriched_view
 from cardwatch.plans import detection, ingest, reporting
+from cardwatch.plans.common import enriched_transactions
 from plans_util import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
 def test_enrichment_broadcasts_lookups_and_never_shuffles_transactions(spark, sf01):
-    df = detection.enrich_transactions(spark, sf01)
+    df = enriched_view(enriched_transactions(spark, sf01))
     assert plan_text(df, "simple").count("BroadcastHashJoin") == 3
     plan = plan_text(df)
     assert "SortMergeJoin" not in plan

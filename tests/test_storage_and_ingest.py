@@ -197,12 +197,16 @@ def test_numbers_and_repeated_members_of_messages(spark):
         '{"transaction_id": "a", "transaction_id": "b", "event_time": 5.0}',
         '{"transaction_id": 1e10, "event_time": "9007199254740993"}',
         '{"transaction_id": 1.5e-3, "event_time": 1.5}',
+        '{"transaction_id": 1e25}',
+        '{"transaction_id": -1.25e-20}',
+        '{"transaction_id": 1.2345678905e8}',
     ]
     rows = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)],
                                  "kafka_partition int, kafka_offset long, msg_value string")
     parsed = messages.parse_transactions(rows).orderBy("kafka_offset").collect()
     assert [(r.accepted, r.transaction_id, r.event_time) for r in parsed] == [
-        (True, "a", 9007199254740993), (True, "b", 5), (False, None, None), (False, None, None)]
+        (True, "a", 9007199254740993), (True, "b", 5), *[(False, None, None)] * 5]
     conformed = messages.conform_fields(rows, {"event_time": "long"}, ["transaction_id"]).orderBy("kafka_offset").collect()
     assert [(r.transaction_id, r.event_time) for r in conformed] == [
-        ("a", 9007199254740993), ("b", 5), ("10000000000", 9007199254740993), ("0.0015", None)]
+        ("a", 9007199254740993), ("b", 5), ("10000000000", 9007199254740993), ("0.0015", None),
+        ("1" + "0" * 25, None), ("-0." + "0" * 19 + "125", None), ("123456789.05", None)]
