@@ -2,7 +2,7 @@
 alert upserts, time-range reads, retention tiers and compaction.
 
 Tables are partitioned by ``date`` (and ``kind`` for transactions). Writes
-replace whole partitions in one step (see ``sources.partitions``), so writing
+replace whole partitions in one step (see ``sources.stored``), so writing
 the same input twice leaves a table unchanged, and a crash loses no stored
 row. Reads that filter on ``date`` only open the matching partitions.
 """
@@ -20,7 +20,7 @@ from cardwatch.functions.cards import holds_pan, mask_card_bin
 from cardwatch.functions.geo import geo_point
 from cardwatch.functions.scoring import amount_bucket, is_international
 from cardwatch.functions.times import parse_iso, utc_date, utc_date_of_millis, utc_hour
-from cardwatch.sources.partitions import drop_partitions, read_partitions, replace_partitions
+from cardwatch.sources.stored import create_table, drop_partitions, read_stored, replace_partitions
 
 STORED_TRANSACTION = T.StructType([
     T.StructField("transaction_id", T.StringType()),
@@ -101,6 +101,13 @@ def open_alerts(alerts: DataFrame, date_from: str = "detected_at") -> DataFrame:
     )
 
 
+def alert_documents(alerts: DataFrame) -> DataFrame:
+    """Detected alerts as open documents, dated by ``alert_time``: one for each ``alert_key``, a critical one before others."""
+    fields = ["severity", *[c for c in alerts.columns if c not in ("severity", "alert_key")]]
+    kept = alerts.groupBy(F.col("alert_key").alias("doc_id")).agg(F.min(F.struct(*fields)).alias("alert"))
+    return open_alerts(kept.select("doc_id", "alert.*"), date_from="alert_time")
+
+
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key; among rows sharing it the greatest row is kept, so the
     choice does not depend on partitioning or arrival."""
@@ -116,24 +123,24 @@ def aggregates_by_day(stats: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- tables
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions present in ``df``; other partitions stay as they are.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by few tasks into few files; adaptive execution splits a partition
     that is too large (a busy day) and merges small ones.
     """
-    replace_partitions(df.hint("rebalance", *partition_by), path, partition_by)
+    replace_partitions(df.hint("rebalance", *partition_by), table, partition_by)
 
 
-def write_daily(df: DataFrame, path: str, by_kind: bool = True) -> None:
+def write_daily(df: DataFrame, table: str, by_kind: bool = True) -> None:
     """Write stored records into one partition per (kind and) date."""
-    write_partitioned(df, path, ["kind", "date"] if by_kind else ["date"])
+    write_partitioned(df, table, ["kind", "date"] if by_kind else ["date"])
 
 
-def upsert_by_date(spark: SparkSession, path: str, incoming: DataFrame, key: str, date_col: str = "date",
+def upsert_by_date(spark: SparkSession, table: str, incoming: DataFrame, key: str, date_col: str = "date",
                    keep_stored: bool = False) -> DataFrame:
-    """Upsert ``incoming`` into the date-partitioned table at ``path`` by ``key``.
+    """Upsert ``incoming`` into the date-partitioned ``table`` by ``key``.
 
     Only the dates present in ``incoming`` are read and rewritten. Within the
     batch one row per key is kept; a stored row with the same key is replaced
@@ -142,14 +149,15 @@ def upsert_by_date(spark: SparkSession, path: str, incoming: DataFrame, key: str
     """
     batch = one_per_key(incoming, key)
     dates = batch.select(date_col).distinct()
-    stored = read_partitions(spark, path, batch.schema).join(F.broadcast(dates), date_col, "left_semi")
+    create_table(spark, table, batch.schema, [date_col])
+    stored = read_stored(spark, table).join(F.broadcast(dates), date_col, "left_semi")
     first, second = (stored, batch) if keep_stored else (batch, stored)
     merged = first.unionByName(second.join(first.select(key), key, "left_anti"))
-    write_partitioned(merged, path, [date_col])
+    write_partitioned(merged, table, [date_col])
     return batch
 
 
-def read_time_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.datetime,
+def read_time_range(spark: SparkSession, table: str, start: dt.datetime, end: dt.datetime,
                     kinds: Sequence[str] = ("enriched", "blocked")) -> DataFrame:
     """Stored transactions of ``kinds`` with ``event_ts`` in ``[start, end)``.
 
@@ -158,8 +166,7 @@ def read_time_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.
     """
     first_day = start.astimezone(dt.timezone.utc).date()
     last_day = (end.astimezone(dt.timezone.utc) - dt.timedelta(microseconds=1)).date()
-    table = read_partitions(spark, path, STORED_TRANSACTION)
-    return table.filter(
+    return read_stored(spark, table).filter(
         F.col("kind").isin(*kinds)
         & F.col("date").between(F.lit(first_day), F.lit(last_day))
         & (F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end)))
@@ -183,22 +190,21 @@ def without_expired(stored: DataFrame, tiers: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(keep), ["kind", "date"], "left_semi")
 
 
-def drop_expired(spark: SparkSession, path: str, tiers: DataFrame) -> None:
-    """Take the expired partitions of :func:`retention_tiers` out of the table at ``path``; undated rows stay."""
+def drop_expired(spark: SparkSession, table: str, tiers: DataFrame) -> None:
+    """Take the expired partitions of :func:`retention_tiers` out of the table; undated rows stay."""
     expired = tiers.filter((F.col("tier") == "expired") & F.col("date").isNotNull()).select("kind", F.col("date").cast("string")).collect()
-    drop_partitions(spark, path, [f"kind={r['kind']}/date={r['date']}" for r in expired])
+    drop_partitions(spark, table, [f"kind={r['kind']}/date={r['date']}" for r in expired])
 
 
-def compact_partitions(spark: SparkSession, path: str, partitions: DataFrame, files_per_partition: int = 1) -> None:
-    """Rewrite the listed (kind, date) partitions of ``path`` into few files.
+def compact_partitions(spark: SparkSession, table: str, partitions: DataFrame, files_per_partition: int = 1) -> None:
+    """Rewrite the listed (kind, date) partitions of the table into few files.
 
     The new files are complete before the table switches to them, so readers
     see every row of a partition at any time.
     """
-    table = read_partitions(spark, path, STORED_TRANSACTION)
-    chosen = table.join(F.broadcast(partitions.select("kind", "date").distinct()), ["kind", "date"], "left_semi")
+    chosen = read_stored(spark, table).join(F.broadcast(partitions.select("kind", "date").distinct()), ["kind", "date"], "left_semi")
     salt = F.pmod(F.xxhash64("transaction_id", "event_time"), F.lit(files_per_partition))
-    replace_partitions(chosen.repartition("kind", "date", salt), path, ["kind", "date"])
+    replace_partitions(chosen.repartition("kind", "date", salt), table, ["kind", "date"])
 
 
 def pan_scan(stored: DataFrame, columns: Sequence[str] = STRING_COLUMNS) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from cardwatch.operators import detect
 from cardwatch.operators.enrich import Lookups, detector_input, enrich
 from cardwatch.plans import reporting, storage
 from cardwatch.plans.common import detection_rows
+from cardwatch.sources.stored import new_name
 from rows import frame, lookups_frames, txn
 
 
-def test_alerts_are_filed_once_and_link_to_their_transactions(spark, scratch, sf001):
-    table = os.path.join(scratch, "alerts")
+def test_alerts_are_filed_once_and_link_to_their_transactions(spark, sf001):
+    table = new_name("alerts")
     first = storage.store_detected_alerts(spark, sf001, table)
     again = storage.store_detected_alerts(spark, sf001, table)
     assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))

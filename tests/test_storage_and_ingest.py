@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import storage
 from cardwatch.operators.enrich import Lookups, enrich
 from cardwatch.sources import messages
-from cardwatch.sources.partitions import read_partitions, write_files
+from cardwatch.sources.stored import new_name, read_stored, write_files
 from cardwatch.sources.schemas import TXN_MESSAGES
 from cardwatch.sources.tables import read_table
 from plans_util import plan_text
@@ -28,14 +28,14 @@ def stored_rows(spark):
     return storage.prepare_transactions(enrich(frame(spark, rows), Lookups.from_logs(bl, reg, cr)))
 
 
-def test_store_round_trip_and_rewrite_changes_nothing(spark, scratch):
-    path = os.path.join(scratch, "tx")
+def test_store_round_trip_and_rewrite_changes_nothing(spark):
+    table = new_name("tx")
     prepared = stored_rows(spark)
-    storage.write_daily(prepared, path)
-    first = read_partitions(spark, path, storage.STORED_TRANSACTION).select(*storage.STORED_TRANSACTION_COLUMNS)
+    storage.write_daily(prepared, table)
+    first = read_stored(spark, table).select(*storage.STORED_TRANSACTION_COLUMNS)
     before = sorted(first.collect())
-    storage.write_daily(prepared, path)
-    after = sorted(read_partitions(spark, path, storage.STORED_TRANSACTION)
+    storage.write_daily(prepared, table)
+    after = sorted(read_stored(spark, table)
                    .select(*storage.STORED_TRANSACTION_COLUMNS).collect())
     assert before == after and len(before) == 12
     assert before == sorted(prepared.select(*storage.STORED_TRANSACTION_COLUMNS).collect())
@@ -43,70 +43,70 @@ def test_store_round_trip_and_rewrite_changes_nothing(spark, scratch):
     assert all(not r["card_number"] or "X" in r["card_number"] for r in before)
 
 
-def test_time_range_read_prunes_partitions(spark, scratch):
-    path = os.path.join(scratch, "tx")
-    storage.write_daily(stored_rows(spark), path)
+def test_time_range_read_prunes_partitions(spark):
+    table = new_name("tx")
+    storage.write_daily(stored_rows(spark), table)
     start = dt.datetime.fromtimestamp(1_770_000_000, UTC).replace(hour=0, minute=0, second=0)
-    df = storage.read_time_range(spark, path, start, start + dt.timedelta(days=1))
+    df = storage.read_time_range(spark, table, start, start + dt.timedelta(days=1))
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(date" in plan
     assert df.count() > 0
 
 
-def test_compaction_keeps_rows_and_leaves_one_file(spark, scratch):
-    path = os.path.join(scratch, "tx")
-    storage.write_daily(stored_rows(spark).repartition(4), path)
-    before = sorted(read_partitions(spark, path, storage.STORED_TRANSACTION).collect())
-    parts = read_partitions(spark, path, storage.STORED_TRANSACTION).select("kind", "date").distinct()
-    storage.compact_partitions(spark, path, parts)
-    after = sorted(read_partitions(spark, path, storage.STORED_TRANSACTION).collect())
+def test_compaction_keeps_rows_and_leaves_one_file(spark):
+    table = new_name("tx")
+    storage.write_daily(stored_rows(spark).repartition(4), table)
+    before = sorted(read_stored(spark, table).collect())
+    parts = read_stored(spark, table).select("kind", "date").distinct()
+    storage.compact_partitions(spark, table, parts)
+    after = sorted(read_stored(spark, table).collect())
     assert before == after
-    files = read_partitions(spark, path, storage.STORED_TRANSACTION).inputFiles()
+    files = read_stored(spark, table).inputFiles()
     assert len(files) == len({os.path.dirname(f) for f in files}) == parts.count()
 
 
-def test_a_write_that_stops_before_its_switch_changes_nothing(spark, scratch):
-    path = os.path.join(scratch, "tx")
-    storage.write_daily(stored_rows(spark), path)
-    reader = read_partitions(spark, path, storage.STORED_TRANSACTION)
-    write_files(reader.limit(1), path, ["kind", "date"])
-    assert read_partitions(spark, path, storage.STORED_TRANSACTION).count() == 12
-    storage.compact_partitions(spark, path, reader)
+def test_a_write_that_stops_before_its_switch_changes_nothing(spark):
+    table = new_name("tx")
+    storage.write_daily(stored_rows(spark), table)
+    reader = read_stored(spark, table)
+    write_files(reader.limit(1), table, ["kind", "date"])
+    assert read_stored(spark, table).count() == 12
+    storage.compact_partitions(spark, table, reader)
     assert reader.count() == 12  # read from the files of before the compaction
 
 
-def test_expired_days_leave_the_table(spark, scratch):
-    path = os.path.join(scratch, "tx")
-    storage.write_daily(stored_rows(spark), path)
-    stored = read_partitions(spark, path, storage.STORED_TRANSACTION)
+def test_expired_days_leave_the_table(spark):
+    table = new_name("tx")
+    storage.write_daily(stored_rows(spark), table)
+    stored = read_stored(spark, table)
     last = stored.agg(F.max("date")).first()[0]
     tiers = storage.retention_tiers(stored, last + dt.timedelta(days=1), warm_days=1, expire_days=3)
     kept = tiers.filter("tier <> 'expired'").agg(F.sum("rows")).first()[0]
-    storage.drop_expired(spark, path, tiers)
-    left = read_partitions(spark, path, storage.STORED_TRANSACTION)
+    storage.drop_expired(spark, table, tiers)
+    left = read_stored(spark, table)
     assert 0 < left.count() == kept < 12
     assert left.agg(F.min("date")).first()[0] == last - dt.timedelta(days=1)
 
 
-def test_alert_upsert_is_idempotent(spark, scratch, sf001):
-    path = os.path.join(scratch, "alerts")
+def test_alert_upsert_is_idempotent(spark, sf001):
+    table = new_name("alerts")
     feed = storage.open_alerts(read_table(spark, sf001, "alert_feed"))
-    storage.upsert_by_date(spark, path, feed, "doc_id")
-    once = sorted(read_partitions(spark, path, feed.schema).select("doc_id", "alert_type").collect())
-    storage.upsert_by_date(spark, path, feed, "doc_id")
-    twice = read_partitions(spark, path, feed.schema)
+    storage.upsert_by_date(spark, table, feed, "doc_id")
+    once = sorted(read_stored(spark, table).select("doc_id", "alert_type").collect())
+    storage.upsert_by_date(spark, table, feed, "doc_id")
+    twice = read_stored(spark, table)
     assert sorted(twice.select("doc_id", "alert_type").collect()) == once
     assert twice.count() == twice.select("doc_id").distinct().count()
 
 
-def test_upsert_replaces_or_keeps_stored_rows(spark, scratch):
+def test_upsert_replaces_or_keeps_stored_rows(spark):
     day = dt.date(2026, 2, 1)
     old, new = (spark.createDataFrame([("a", v, day), (v, v, day)], "k string, v string, date date") for v in ("x", "y"))
     for keep, value in ((False, "y"), (True, "x")):
-        path = os.path.join(scratch, value)
-        storage.upsert_by_date(spark, path, old, "k")
-        storage.upsert_by_date(spark, path, new, "k", keep_stored=keep)
-        got = {r["k"]: r["v"] for r in read_partitions(spark, path, old.schema).collect()}
+        table = new_name(value)
+        storage.upsert_by_date(spark, table, old, "k")
+        storage.upsert_by_date(spark, table, new, "k", keep_stored=keep)
+        got = {r["k"]: r["v"] for r in read_stored(spark, table).collect()}
         assert got == {"a": value, "x": "x", "y": "y"}
 
 
