@@ -22,7 +22,7 @@ from cardwatch.functions.scoring import (
     risk_level,
     risk_score,
 )
-from cardwatch.sources.dimensions import current_blocklist, current_merchants
+from cardwatch.sources.dimensions import current_blocklist, current_entries, current_merchants
 
 BLOCK_DECISION = "INSTANT_DECLINE"
 DEFAULT_BLOCK_REASON = "UNKNOWN"
@@ -66,6 +66,16 @@ class Lookups:
                    country_risk.select("country", "tier", "risk_multiplier", "region"))
 
 
+    @classmethod
+    def from_stored(cls, stored: DataFrame, country_risk: DataFrame) -> "Lookups":
+        """The current entries of the stored lookup table.
+
+        A stream that joins them sees, in each micro-batch, the table as it is when the batch starts.
+        """
+        return cls(current_entries(stored, "blocklist", "card_number"), current_entries(stored, "merchants", "merchant_id"),
+                   country_risk.select("country", "tier", "risk_multiplier", "region"))
+
+
 def blocklist_check(txns: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Mark rows whose card number equals a listed card exactly.
 
