@@ -438,6 +438,39 @@ def keyed_alerts(rows: DataFrame) -> DataFrame:
     )
 
 
+BLOCK_CARD = "BLOCK_CARD_IMMEDIATELY"
+
+
+def cards_to_block(rows: DataFrame) -> DataFrame:
+    """Every card with an alert that says to block it: from the earliest such alert on, and their number."""
+    card = F.col("card_number").alias("card")
+    minutes = rows.groupBy("card_number", bucket_start(F.col("event_time"), VELOCITY_WINDOW_MS).alias("_wstart")).agg(
+        *velocity_aggregates())
+    pairs = consecutive_pairs(rows, GEO_HOP_WITHIN_MS, GEO_HOP_CARRY, self_pairs=False)
+    alerts = [velocity_rows(minutes.select("*", card), keep=["card"]), geo_hop_rows(pairs.select("*", card), keep=["card"])]
+    columns = ["card", "recommended_action", "alert_time"]  # amount anomalies never ask for a block
+    found = alerts[0].select(*columns).unionByName(alerts[1].select(*columns))
+    return found.filter(F.col("recommended_action") == BLOCK_CARD).groupBy(F.col("card").alias("card_number")).agg(
+        F.lit("FRAUD_PATTERN_DETECTED").alias("reason"), F.lit("HIGH").alias("severity"),
+        F.timestamp_millis(F.min("alert_time")).alias("blocked_at"), F.count(F.lit(1)).alias("alerts"))
+
+
+def blocking_effect(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per ``risk_flag``: transactions, and how many, of what value and of how many cards come after their card's block."""
+    blocks = cards.select("card_number", F.unix_millis("blocked_at").alias("_from"))
+    declined = F.coalesce(F.col("event_time") > F.col("_from"), F.lit(False))
+    each = transactions.join(blocks, "card_number", "left").groupBy(
+        "risk_flag", "card_number", bucket_start(F.col("event_time"), CARD_BUCKET_MS)).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(declined).alias("_d"),
+        F.sum(F.when(declined, cents(F.col("amount")))).alias("_cents"))
+    of_card = each.groupBy("risk_flag", "card_number").agg(
+        F.sum("_n").alias("_n"), F.sum("_d").alias("_d"), F.sum("_cents").alias("_cents"))
+    return of_card.groupBy("risk_flag").agg(
+        F.sum("_n").alias("transactions"), F.sum("_d").alias("declined"),
+        from_cents(F.coalesce(F.sum("_cents"), F.lit(0))).alias("declined_amount"),
+        F.count_if(F.col("_d") > 0).alias("declined_cards"))
+
+
 def common_purchase_points(rows: DataFrame) -> DataFrame:
     """Per merchant: its cards, and how many had shopped there before they were seen in two countries at once.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cardwatch.operators import detect
 from cardwatch.operators.enrich import Lookups, detector_input, enrich
 from cardwatch.session import run_folder, use_utc
+from cardwatch.sources.dimensions import card_versions, merchant_versions, update_lookups
+from cardwatch.sources.stored import new_name
 from cardwatch.sources.tables import read_table
 
 
@@ -18,6 +20,15 @@ def lookups(spark: SparkSession, root: str) -> Lookups:
                              read_table(spark, root, "country_risk"))
 
 
+def lookup_table(spark: SparkSession, root: str) -> str:
+    """The name of a new stored lookup table with all versions of the landed merchants and listed cards."""
+    use_utc(spark)
+    table = new_name("lookups")
+    update_lookups(spark, table, merchant_versions(read_table(spark, root, "merchant_registry")),
+                   card_versions(read_table(spark, root, "card_blocklist")))
+    return table
+
+
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Every ``card_txns`` row, screened and enriched (all raw columns kept)."""
     use_utc(spark)

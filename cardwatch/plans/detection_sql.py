@@ -234,3 +234,27 @@ SELECT transaction_id, event_time, {mask_sql('card_number')} AS card_number,
             RANGE BETWEEN 299999 PRECEDING AND CURRENT ROW) AS BIGINT) AS recent_count
 FROM card_txns WHERE card_number IS NOT NULL
 """
+
+BLOCK_ALERTED_CARDS_SQL = f"""
+WITH r AS ({DETECTOR_ROWS_SQL}),
+minutes AS (SELECT card_number, (event_time // 60000 + 1) * 60000 AS alert_time FROM r
+            GROUP BY card_number, event_time // 60000 HAVING count(*) > 10),
+pairs AS (SELECT card_number, event_time, country, lag(country) OVER w AS before, lag(event_time) OVER w AS before_time FROM r
+          WINDOW w AS (PARTITION BY card_number ORDER BY event_time, transaction_id, received_at)),
+alerts AS (SELECT card_number, alert_time FROM minutes UNION ALL
+           SELECT card_number, event_time FROM pairs
+           WHERE event_time - before_time < 600000 AND country <> before AND country <> '' AND before <> '')
+SELECT card_number, 'FRAUD_PATTERN_DETECTED' AS reason, 'HIGH' AS severity,
+       timezone('UTC', epoch_ms(min(alert_time))) AS blocked_at, count(*) AS alerts
+FROM alerts GROUP BY card_number
+"""
+
+AUTO_BLOCK_EFFECT_SQL = f"""
+WITH e AS ({ENRICHED_SQL}),
+r AS (SELECT e.*, coalesce(event_time > epoch_ms(b.blocked_at), false) AS declined
+      FROM e LEFT JOIN ({BLOCK_ALERTED_CARDS_SQL}) b USING (card_number) WHERE NOT blocked AND card_number IS NOT NULL)
+SELECT risk_flag, count(*) AS transactions, count(*) FILTER (declined) AS declined,
+       coalesce(sum(CAST(round(coalesce(amount, 0) * 100) AS BIGINT)) FILTER (declined), 0) / 100.0 AS declined_amount,
+       count(DISTINCT card_number) FILTER (declined) AS declined_cards
+FROM r GROUP BY risk_flag
+"""

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import detect
 from cardwatch.operators.enrich import detector_input, enrich
-from cardwatch.plans.common import enriched_transactions, lookups, write_detection, write_enriched, written
+from cardwatch.plans.common import (
+    enriched_transactions,
+    lookup_table,
+    lookups,
+    write_detection,
+    write_enriched,
+    written,
+)
 from cardwatch.session import run_folder, use_utc
-from cardwatch.sources import messages
+from cardwatch.sources import dimensions, messages
 from cardwatch.sources.dimensions import current_blocklist as build_blocklist
 from cardwatch.sources.dimensions import current_merchants as build_merchants
 from cardwatch.sources.schemas import TRANSACTION_FIELDS
+from cardwatch.sources.stored import read_stored
 from cardwatch.sources.tables import read_table
 
 PARSED_VIEW = ["kafka_partition", "kafka_offset", "accepted", *[n for n, _ in TRANSACTION_FIELDS]]
@@ -93,3 +101,9 @@ def serialize_alert_messages(spark: SparkSession, root: str) -> DataFrame:
     return written(messages.serialize_messages(read_table(spark, root, "alert_feed")), "alert-messages")
 
 
+
+
+def lookup_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store all versions of merchants and listed cards, and return each with the time it was valid."""
+    history = dimensions.lookup_history(read_stored(spark, lookup_table(spark, root)))
+    return history.select("lookup", "entry", "valid_from", "valid_to", "fraud_rate", "risk_score", "verified", "reason", "severity")

@@ -8,6 +8,7 @@ from cardwatch.plans.detection_sql import (
     detect_fraud_alerts_sql,
     detector_rows_sql,
     enriched_sql,
+    parse_iso_sql,
 )
 from cardwatch.sources.schemas import TRANSACTION_FIELDS
 
@@ -93,3 +94,20 @@ FROM alert_feed
 UNION ALL
 SELECT 'aggregate', window_start, NULL, country FROM ({COUNTRY_WINDOW_STATS_SQL})
 """
+
+LOOKUP_HISTORY_SQL = f"""
+WITH changes AS (
+  SELECT 'merchants' AS lookup, merchant_id AS entry, updated_at AT TIME ZONE 'UTC' AS valid_from, fraud_rate, risk_score,
+         verified, NULL AS reason, NULL AS severity,
+         row_number() OVER (PARTITION BY merchant_id, updated_at ORDER BY name DESC NULLS LAST, risk_score DESC NULLS LAST,
+                            fraud_rate DESC NULLS LAST, verified DESC NULLS LAST) AS place
+  FROM merchant_registry
+  UNION ALL
+  SELECT 'blocklist', card_number, start, NULL, NULL, NULL, reason, severity,
+         row_number() OVER (PARTITION BY card_number, start ORDER BY reason DESC NULLS LAST, severity DESC NULLS LAST,
+                            reported_by DESC NULLS LAST, blocked_at DESC NULLS LAST)
+  FROM (SELECT *, {parse_iso_sql('blocked_at')} AS start FROM card_blocklist))
+SELECT lookup, entry, valid_from, lead(valid_from) OVER (PARTITION BY lookup, entry ORDER BY valid_from NULLS FIRST) AS valid_to,
+       fraud_rate, risk_score, verified, reason, severity
+FROM changes WHERE place = 1
+"""

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import detect
 from cardwatch.operators.enrich import Lookups, detector_input, enrich
-from cardwatch.plans import reporting, storage
-from cardwatch.plans.common import detection_rows
-from cardwatch.sources.stored import new_name
+from cardwatch.plans import detection, reporting, storage
+from cardwatch.plans.common import detection_rows, lookup_table
+from cardwatch.sources.stored import new_name, read_stored
 from rows import frame, lookups_frames, txn
 
 
@@ -40,3 +40,26 @@ def test_common_purchase_points(spark):
     got = {r["merchant_id"]: (r["cards"], r["cloned_cards"], r["share"])
            for r in detect.common_purchase_points(detector_input(enriched)).collect()}
     assert got == {"m1": (2, 1, 0.5), "m2": (1, 1, 1.0), "m3": (1, 0, 0.0), "m4": (1, 0, 0.0)}
+
+
+def test_alerted_cards_are_declined_from_then_on(spark):
+    # Made-up card numbers: the first hops between countries, the second makes eleven purchases in a minute.
+    a, b, c = "4111111111111111", "4222222222222222", "4333333333333333"
+    rows = [txn("a1", a, 0), txn("a2", a, 60, "JP"), txn("a3", a, 61, "JP", 12.34), txn("c1", c, 5), txn("n1", None, 5)]
+    rows += [txn(f"b{i:02}", b, i, risk_flag="SUSPICIOUS_VELOCITY") for i in range(11)]
+    rows += [txn("b99", b, 61, amount=None, risk_flag="SUSPICIOUS_VELOCITY")]
+    enriched = enrich(frame(spark, rows), Lookups.from_logs(*lookups_frames(spark)))
+    cards = detect.cards_to_block(detector_input(enriched))
+    assert {(r["card_number"], r["alerts"]) for r in cards.collect()} == {(a, 1), (b, 1)}
+    effect = detect.blocking_effect(enriched.filter("card_number is not null"), cards).orderBy("risk_flag")
+    assert [tuple(r) for r in effect.collect()] == [("NORMAL", 4, 1, 12.34, 1), ("SUSPICIOUS_VELOCITY", 12, 1, 0.0, 1)]
+
+
+def test_blocked_cards_enter_the_stored_lookups_once(spark, sf001):
+    table = lookup_table(spark, sf001)
+    before = read_stored(spark, table).count()
+    found = detection.block_alerted_cards(spark, sf001, table).count()
+    once = sorted(map(str, read_stored(spark, table).collect()))
+    assert found > 0 and len(once) == before + found
+    detection.block_alerted_cards(spark, sf001, table)
+    assert sorted(map(str, read_stored(spark, table).collect())) == once

@@ -14,6 +14,8 @@ CASES = [
     ("amount_anomaly_alerts", detection_sql.AMOUNT_ANOMALY_ALERTS_SQL),
     ("country_window_stats", detection_sql.COUNTRY_WINDOW_STATS_SQL),
     ("detect_fraud_alerts", detection_sql.DETECT_FRAUD_ALERTS_SQL),
+    ("block_alerted_cards", detection_sql.BLOCK_ALERTED_CARDS_SQL),
+    ("auto_block_effect", detection_sql.AUTO_BLOCK_EFFECT_SQL),
     ("consecutive_card_pairs", detection_sql.CONSECUTIVE_CARD_PAIRS_SQL),
     ("recent_card_count", detection_sql.RECENT_CARD_COUNT_SQL),
 ]

@@ -36,7 +36,7 @@ CASES = [
 ] + [
     (ingest, ingest_sql, n) for n in [
         "parse_transaction_messages", "alerts_from_raw_messages", "conform_message_fields", "current_merchants",
-        "current_blocklist", "read_tagged_sources",
+        "current_blocklist", "read_tagged_sources", "lookup_history",
     ]
 ] + [
     (monitoring, monitoring_sql, n) for n in [
