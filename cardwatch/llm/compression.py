@@ -55,7 +55,7 @@ def log_length(n_bytes: Column | int) -> Column:
     return F.log2(F.greatest(F.lit(n_bytes) if isinstance(n_bytes, int) else n_bytes, F.lit(2)))
 
 
-def measure_text(documents: DataFrame, text: str = "text", chunk: int = 4096, level: int = 3) -> DataFrame:
+def measure_text(documents: DataFrame, text: str = "text", chunk: int = 4096, level: int = 6) -> DataFrame:
     """Adds the struct ``measures`` to every row: counts over the whole text, and compression ratios.
 
     Words are runs of anything but ASCII white space. ``n_repeat_words``
@@ -68,7 +68,9 @@ def measure_text(documents: DataFrame, text: str = "text", chunk: int = 4096, le
 
     @F.pandas_udf(MEASURES)
     def measure(texts: pd.Series) -> pd.DataFrame:
-        compressor = zstandard.ZstdCompressor(level=level)
+        # The same settings for every length, or the ratio would jump where a level changes them.
+        settings = zstandard.ZstdCompressionParameters.from_level(level, source_size=16_384)
+        compressor = zstandard.ZstdCompressor(compression_params=settings)
         names = [field.split()[0] for field in MEASURES.split(", ")]
         return pd.DataFrame([measures_of(t or "", compressor, chunk) for t in texts], columns=names)
 
@@ -142,7 +144,7 @@ def base_failed(fewest_words: int = 50, most_repeated: int = 50) -> Column:
     return (words < fewest_words) | (100 * repeated > most_repeated * words)
 
 
-def fit_limits(good: DataFrame, deviations: float = 3.0, fewest: int = 20) -> RatioLimits:
+def fit_limits(good: DataFrame, deviations: float = 3.5, fewest: int = 20) -> RatioLimits:
     """Limits that hold the measured ``good`` documents within ``deviations`` standard deviations.
 
     With fewer than ``fewest`` documents, or all of one length, the limits are the fixed ones.
