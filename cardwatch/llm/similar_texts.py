@@ -96,14 +96,16 @@ def drop_similar(documents: DataFrame, text: str = "text", width: int = 5, perce
     the one with the smallest hash stays; of rows that repeat it, one. Texts
     without words are similar to nothing and all stay.
     """
-    marked = documents.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns]))
-    groups = staged(group_similar(marked, "_row", text, width, percent), "similar-groups")
-    copies = groups.filter("_row <> component_id").select("_row").distinct()
-    repeated = groups.filter("_row = component_id and n_shingles > 0").groupBy("_row").count().filter("count > 1")
-    rest = marked.join(copies, "_row", "left_anti")
-    once = rest.join(repeated, "_row", "left_anti")
-    again = rest.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return once.unionByName(again).select(*[F.col(f"`{c}`") for c in documents.columns])
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    row = F.xxhash64(*columns).alias("row")
+    groups = staged(group_similar(documents.select(row, F.col(f"`{text}`").alias("text")), "row", "text", width, percent),
+                    "similar-groups")
+    copies = groups.filter("row <> component_id").select("row").distinct()
+    repeated = groups.filter("row = component_id and n_shingles > 0").groupBy("row").count().filter("count > 1")
+    rest = documents.select(row, F.struct(*columns).alias("document")).join(copies, "row", "left_anti")
+    once = rest.join(repeated, "row", "left_anti")
+    again = rest.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return once.unionByName(again).select("document.*")
 
 
 def described(batches: Iterator[pa.RecordBatch], width: int, tiles: int) -> Iterator[pa.RecordBatch]:

@@ -51,15 +51,15 @@ def with_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = 100
     newest = (
         hashed.filter(F.col("size") >= min_bytes)
         .groupBy("digest", "size")
-        .agg(F.max(f"`{key}`").alias("newest"), F.count("*").alias("copies"))
+        .agg(F.max(f"`{key}`").alias("refers_to"), F.count("*").alias("copies"))
         .filter("copies > 1")
-        .select("digest", "size", "newest")
+        .select("digest", "size", "refers_to")
     )
-    revisit = F.col("newest").isNotNull() & ~F.col(f"`{key}`").eqNullSafe(F.col("newest"))
+    revisit = F.col("refers_to").isNotNull() & ~F.col(f"`{key}`").eqNullSafe(F.col("refers_to"))
     return (
-        hashed.join(newest, ["digest", "size"], "left")
+        hashed.drop("refers_to").join(newest, ["digest", "size"], "left")
         .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-        .withColumn("refers_to", F.when(revisit, F.col("newest")))
+        .withColumn("refers_to", F.when(revisit, F.col("refers_to")))
         .select(*[F.col(f"`{c}`") for c in pages.columns if c not in ADDED], *ADDED)
     )
 

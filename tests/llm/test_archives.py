@@ -82,3 +82,10 @@ def test_members_over_sixteen_megabytes_end_in_zero(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "a" * (17 << 20)), (2, "u", "b")], "page_id long, url string, html string")
     warc.write_archive(warc.with_revisits(pages, "page_id", "html"), f"{scratch}/w", "page_id", "url", "html", DATE)
     assert sorted(r.payload_bytes for r in warc.read_archive(spark, f"{scratch}/w", payloads=False).collect()) == [1, 17 << 20]
+
+
+def test_revisits_keep_columns_with_any_name(spark):
+    body = "x" * 1000
+    pages = spark.createDataFrame([(1, body, "a", "b"), (2, body, "c", "d")], "page_id long, html string, newest string, copies string")
+    found = warc.with_revisits(pages, "page_id", "html").orderBy("page_id").collect()
+    assert [(r.newest, r.copies, r.record_type, r.refers_to) for r in found] == [("a", "b", "revisit", 2), ("c", "d", "response", None)]

@@ -69,6 +69,41 @@ def test_base_patterns_equal_plain_regular_expressions():
         assert [s[:2] for s in found if s[2] == "ip"] == expected
 
 
+def test_cards_and_phones_equal_plain_regular_expressions():
+    draw = random.Random(6)
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    checked = 0
+    for _ in range(5000):
+        text = "".join(draw.choice("0123456789012345 -+(.a") for _ in range(60))
+        found = personal_data.base_spans(text)
+        cards = [(m.span(), re.sub("[^0-9]", "", m[0])) for m in card.finditer(text)]
+        cards = [span for span, digits in cards if 12 <= len(digits) <= 19 and luhn(digits)]
+        phones = [m.span() for m in phone.finditer(text) if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+        assert [s[:2] for s in found if s[2] == "card"] == cards
+        assert [s[:2] for s in found if s[2] == "phone"] == phones
+        checked += len(cards) * len(phones)
+    assert checked > 10
+
+
+def test_long_numbers_and_tables(spark):
+    # Made-up numbers: a part with thousands of zeros, and a run of more groups than are held at once.
+    zeros, table = "0" * 5000 + ".1.1.1", "7 " * 3000 + "x (414) 555-3519"
+    rows = personal_data.find_personal_data(documents(spark, [zeros, table])).orderBy("doc_id").collect()
+    assert [(s.kind, s.start, s.end) for s in rows[0].spans] == [("ip", 0, 5006)]
+    assert [(s.kind, table[s.start : s.end]) for s in rows[1].spans][-1] == ("phone", "(414) 555-3519")
+
+
+def test_columns_with_any_name_stay(spark):
+    rows = [(1, "a b c d e f g", "x", "k"), (2, "a b c d e f g", "y", "k"), (3, None, "z", "k")]
+    found = similar_texts.drop_similar(spark.createDataFrame(rows, "doc_id long, text string, _row string, row string"))
+    kept = sorted(map(tuple, found.collect()))
+    assert found.columns == ["doc_id", "text", "_row", "row"] and len(kept) == 2 and set(kept) < set(rows)
+
+
 def test_model_adds_numbers_in_other_forms(spark):
     # Invented numbers, made up for this test.
     text = "call (414) 555-3519 or +1 (269) 555-3296 4524132264652876 on 2026-02-01"
