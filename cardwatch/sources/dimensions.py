@@ -54,13 +54,6 @@ def current_merchants(registry: DataFrame) -> DataFrame:
             .select("merchant_id", "m.*", "versions"))
 
 
-def upsert_by_key(current: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
-    """Replace rows of ``current`` by ``updates`` on ``key``; new keys are added."""
-    keys = [key] if isinstance(key, str) else list(key)
-    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(updates, allowMissingColumns=True)
-
-
 # What a version of an entry says: merchants fill the first four fields, listed cards the others.
 VERSION_FIELDS = {"name": T.StringType(), "risk_score": T.DoubleType(), "fraud_rate": T.DoubleType(),
                   "verified": T.BooleanType(), "reason": T.StringType(), "severity": T.StringType(),

@@ -162,13 +162,6 @@ def test_all_transactions_is_the_bag_union(spark):
     assert storage.all_transactions(good, blocked).count() == 3
 
 
-def test_lookup_upsert_replaces_by_key(spark):
-    from cardwatch.sources.dimensions import upsert_by_key
-    cur = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    new = spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int")
-    assert sorted(upsert_by_key(cur, new, "k").collect()) == [("a", 1), ("b", 20), ("c", 30)]
-
-
 def test_retention_keeps_hot_and_warm_partitions(spark):
     rows = [("t1", "enriched", dt.date(2026, 3, 7)), ("t2", "enriched", dt.date(2026, 2, 20)),
             ("t3", "blocked", dt.date(2026, 1, 1))]
