@@ -420,21 +420,24 @@ def alert_key(alert_type: str) -> Column:
     return F.concat_ws(":", F.lit(alert_type), *parts).alias("alert_key")
 
 
-def keyed_alerts(rows: DataFrame) -> DataFrame:
+def keyed_alerts(rows: DataFrame, with_card: bool = False) -> DataFrame:
     """The rows of :func:`all_alerts` with the ``alert_key`` that also links them to their transactions.
 
     Alerts that only repeated deliveries of the same transactions tell apart share a key.
+    ``with_card`` adds ``card``, the full number that the alert was raised for.
     """
+    keep = ["alert_key", "card"] if with_card else ["alert_key"]
+    card = F.col("card_number").alias("card")
     window = bucket_start(F.col("event_time"), VELOCITY_WINDOW_MS).alias("window_start")
     minutes = rows.groupBy("card_number", window).agg(
         *velocity_aggregates(), F.min("transaction_id").alias("first_transaction_id"))
-    velocity = minutes.select("*", F.col("window_start").alias("_wstart"), alert_key("VELOCITY_ATTACK"))
+    velocity = minutes.select("*", card, F.col("window_start").alias("_wstart"), alert_key("VELOCITY_ATTACK"))
     pairs = consecutive_pairs(rows, GEO_HOP_WITHIN_MS, GEO_HOP_CARRY, self_pairs=False)
     anomalies = anomaly_matches(rows).withColumn("window_start", F.col("_wstart"))
     return (
-        velocity_rows(velocity, keep=["alert_key"])
-        .unionByName(geo_hop_rows(pairs.select("*", alert_key("GEO_HOPPING")), keep=["alert_key"]), True)
-        .unionByName(anomaly_rows(anomalies.select("*", alert_key("AMOUNT_ANOMALY")), keep=["alert_key"]), True)
+        velocity_rows(velocity, keep=keep)
+        .unionByName(geo_hop_rows(pairs.select("*", card, alert_key("GEO_HOPPING")), keep=keep), True)
+        .unionByName(anomaly_rows(anomalies.select("*", card, alert_key("AMOUNT_ANOMALY")), keep=keep), True)
     )
 
 
