@@ -91,7 +91,7 @@ def test_learned_score_ranks_fraud_above_other_rows(spark, sf01):
 
 def test_saved_model_scores_without_learning(spark, sf001, monkeypatch):
     folder = run_folder(spark, "model")
-    monkeypatch.setattr(analysis, "run_folder", lambda *_: folder)
+    analysis.save_fraud_model(analysis.described_transactions(spark, sf001), folder)
     first = sorted(analysis.learn_fraud_score(spark, sf001).collect())
     monkeypatch.setattr(analysis.learned_score, "fit_fraud_model", None)
     assert first and sorted(analysis.learn_fraud_score(spark, sf001, model=folder).collect()) == first
