@@ -114,3 +114,57 @@ def test_wordings_of_several_sentences(spark):
     docs = spark.createDataFrame([(1, "Use it. Share it!"), (2, "Share it. Use it."), (3, "Use it.")], "id long, text string")
     rows = find_licenses(docs, sentences={"free": "Use it; share it"}, rules=[("Free", ["free"])]).collect()
     assert {r.id: (r.license_sentences, r.license) for r in rows} == {1: (["free"], "Free"), 2: ([], None), 3: ([], None)}
+
+
+def licences_of(spark, texts):
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.licenses for r in sorted(rows)]
+
+
+def test_gnu_family_and_short_grants(spark):
+    gnu = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU %s General Public
+ * License as published by the Free Software Foundation; either
+ * version %s of the License, or (at your option) any later version."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted%s
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""
+    kept = ", provided that the above\ncopyright notice and this permission notice appear in all copies."
+    texts = {
+        gnu % ("Lesser", "2.1"): ["LGPL-2.1"], gnu % ("Affero", "3"): ["AGPL-3.0"], gnu % ("Library", "2"): ["LGPL-2.0"],
+        isc % kept: ["ISC"], isc % ".": ["0BSD"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy": ["Unlicense"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0"],
+        """This software is provided 'as-is', without any express or implied warranty.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""": ["Zlib"],
+    }
+    assert licences_of(spark, list(texts)) == list(texts.values())
+
+
+def test_licences_applied_by_name(spark):
+    texts = {
+        "// SPDX-License-Identifier: Apache-2.0\npackage a": ["Apache-2.0"],
+        "# Copyright A.\n# SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)\n#\nimport a": ["MIT", "GPL-2.0"],
+        "Licensed under the Apache License, Version 2.0 or the MIT license, at your option.": ["Apache-2.0", "MIT"],
+        """Licensed under either of
+
+ * Apache License, Version 2.0
+   (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)
+ * MIT license
+   (LICENSE-MIT or http://opensource.org/licenses/MIT)
+
+at your option.""": ["Apache-2.0", "MIT"],
+        """ * This program and the accompanying materials are made
+ * available under the terms of the Eclipse Public License 2.0
+ * which is available at https://www.eclipse.org/legal/epl-2.0/""": ["EPL-2.0"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file)": ["BSL-1.0"],
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+        "This file is available under the GNU GPLv3 and the 3-Clause BSD License.": ["BSD-3-Clause", "GPL-3.0"],
+        "She was released under the mitigated terms. The MIT License is short.": [],
+        "SPDX-License-Identifier: see below": [],
+    }
+    assert licences_of(spark, list(texts)) == list(texts.values())
