@@ -236,10 +236,11 @@ def find_licenses(
         ended = [F.when(plain.endswith(s), F.lit(i)) for s, i in endings.items()]
         return F.coalesce(*whole, *ended, F.lit(None).cast("string"))
 
-    # Other sentences need no normalising.
+    # Other sentences need no normalising. Only starts of words are tried.
+    sign = f"(?<![a-z0-9])(?:{_stems([*known, *endings])}|{GRANT_SIGN})"
     cut = F.filter(
         F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), SENTENCE_END),
-        lambda s: (F.length(s) >= min(lengths)) & F.lower(s).rlike(f"{_stems([*known, *endings])}|{GRANT_SIGN}"),
+        lambda s: (F.length(s) >= min(lengths)) & F.lower(s).rlike(sign),
     )
     # A line break may wrap a sentence or stand between a heading and a notice.
     named = F.flatten(
