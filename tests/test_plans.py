@@ -8,6 +8,8 @@ import re
 from cardwatch.operators.enrich import enriched_view
 from cardwatch.plans import detection, ingest, reporting
 from cardwatch.plans.common import enriched_transactions
+from cardwatch.sources.messages import parse_transactions
+from cardwatch.sources.tables import read_table
 from plans_util import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -33,3 +35,10 @@ def test_batch_detection_is_jvm_only(spark, sf01):
 def test_detectors_group_on_time_buckets(spark, sf01):
     plan = plan_text(detection.geo_hop_alerts(spark, sf01))
     assert re.search(r"hashpartitioning\(card_number#\d+, _b#\d+", plan)
+
+
+def test_filters_do_not_decode_messages_again(spark, sf001):
+    parsed = parse_transactions(read_table(spark, sf001, "txn_messages"))
+    for rows in (parsed.filter("accepted"), parsed.filter("NOT accepted AND amount IS NULL")):
+        filters = [line for line in plan_text(rows, "simple").splitlines() if "Filter" in line]
+        assert filters and not any("variant" in line for line in filters)
