@@ -203,3 +203,11 @@ def test_numbers_and_repeated_members_of_messages(spark):
     assert [(r.transaction_id, r.event_time) for r in conformed] == [
         ("a", 9007199254740993), ("b", 5), ("10000000000", 9007199254740993), ("0.0015", None),
         ("1" + "0" * 25, None), ("-0." + "0" * 19 + "125", None), ("123456789.05", None)]
+
+
+def test_a_member_inside_another_does_not_count_as_a_field(spark):
+    # Made-up records: the amount is an object that has a numeric amount of its own.
+    values = [{"transaction_id": "t1", "amount": {"amount": 5, "unit": 1}}, {"transaction_id": "t2", "amount": 5}]
+    rows = [("raw", 0, i, None, json.dumps(v), dt.datetime(2026, 2, 1, tzinfo=UTC)) for i, v in enumerate(values)]
+    parsed = messages.parse_transactions(spark.createDataFrame(rows, TXN_MESSAGES)).orderBy("kafka_offset").collect()
+    assert [(r.accepted, r.transaction_id) for r in parsed] == [(False, None), (True, "t2")]
