@@ -79,6 +79,9 @@ def fit_fraud_model(described: DataFrame, label: str, trees: int = 20, depth: in
     forest = RandomForestRegressor(featuresCol="features", labelCol="_label", predictionCol="fraud_score",
                                    numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=0.7)
     rows = described.select(*FEATURES, F.col(label).cast("double").alias("_label"))
+    # The forest draws its samples by partition and position, so rows get a fixed place to learn the same model each time.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
