@@ -5,12 +5,16 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from cardwatch.operators import detect
 from cardwatch.operators.enrich import enriched_view
 from cardwatch.plans import detection, ingest, reporting
 from cardwatch.plans.common import enriched_transactions
 from cardwatch.sources.messages import parse_transactions
 from cardwatch.sources.tables import read_table
 from plans_util import plan_text
+from rows import frame, txn
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -37,6 +41,12 @@ def test_detectors_group_on_time_buckets(spark, sf01):
     assert re.search(r"hashpartitioning\(card_number#\d+, _b#\d+", plan)
 
 
+def test_velocity_and_geo_hop_shuffle_transactions_once(spark):
+    rows = frame(spark, [txn("t1", "4111111111111111", 0)]).withColumn("masked_card", F.col("card_number"))
+    for found in (detect.velocity_alerts(rows), detect.geo_hop_alerts(rows)):
+        assert plan_text(found, "simple").count("Exchange") == 1
+
+
 def test_filters_do_not_decode_messages_again(spark, sf001):
     parsed = parse_transactions(read_table(spark, sf001, "txn_messages"))
     for rows in (parsed.filter("accepted"), parsed.filter("NOT accepted AND amount IS NULL")):
